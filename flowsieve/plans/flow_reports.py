@@ -169,7 +169,9 @@ def mutual_info_ranking(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import Window
 
     mi = mutual_information(model_flows(flows(spark, root)), FLOW_NUMERIC, LABEL, bins=16)
-    w = Window.orderBy(F.col("mi").desc(), F.col("position"))
+    # Equal joint counts give equal information up to summation order; rounding
+    # lets such ties fall to column order.
+    w = Window.orderBy(F.round("mi", 12).desc(), F.col("position"))
     return mi.select("column_name", "mi", F.row_number().over(w).cast("int").alias("rank"))
 
 
