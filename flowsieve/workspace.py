@@ -1,8 +1,9 @@
 """Where jobs keep the tables they write.
 
-Jobs that must survive a restart or cut a long lineage write into the shared
-folder the cluster names in ``spark.checkpoint.dir``. On a local master with no
-such folder configured, a fresh temporary folder is taken for the session.
+Jobs that must survive a restart or cut a long lineage write into a shared
+folder: ``flowsieve.work.dir`` when the session sets it, else the folder the
+cluster names in ``spark.checkpoint.dir``. On a local master with neither, a
+fresh temporary folder is taken once per session and made the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,22 +14,31 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-_CONF = "spark.checkpoint.dir"
+WORK_DIR_CONF = "flowsieve.work.dir"
+_CHECKPOINT_CONF = "spark.checkpoint.dir"
+
+
+def _configured(spark: SparkSession) -> str | None:
+    for source in (lambda: spark.conf.get(WORK_DIR_CONF, None),
+                   lambda: spark.conf.get(_CHECKPOINT_CONF, None),
+                   lambda: spark.sparkContext.getConf().get(_CHECKPOINT_CONF, None),
+                   lambda: spark.sparkContext.getCheckpointDir()):
+        value = source()
+        if value:
+            return value
+    return None
 
 
 def work_root(spark: SparkSession) -> str:
     """Return the shared work folder of this session, creating one only on a local master."""
-    root = spark.conf.get(_CONF, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(_CONF, None)
+    root = _configured(spark)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
-                f"{_CONF} is not set; point it at a folder every executor can reach"
+                f"{_CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="flowsieve-")
-        spark.conf.set(_CONF, root)
+        spark.sparkContext.setCheckpointDir(root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -44,11 +54,6 @@ def job_dir(spark: SparkSession, job: str, *identity: object) -> str:
     return f"{work_root(spark)}/flowsieve/{job}/{digest}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, through the Hadoop file system of the session."""
     if "://" not in path and not path.startswith("file:"):
