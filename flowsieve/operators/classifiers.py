@@ -14,9 +14,10 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import MinMaxScaler
 from pyspark.sql import DataFrame
 
+from flowsieve.operators.scaling import SparseMinMaxScaler
+
 SEED = 7
 
 MODEL_NAMES = ["logistic_regression", "decision_tree", "random_forest", "linear_svc", "boosted_trees"]
@@ -46,14 +47,19 @@ def make_classifier(name: str, features: str = "scaled", label: str = "label", *
     raise ValueError(f"unknown classifier {name!r}; expected one of {MODEL_NAMES}")
 
 
-def scale_and_classify(classifier, features: str = "features", scaled: str = "scaled") -> Pipeline:
-    """Min-max scaling fitted on the training rows, then the classifier."""
-    scaler = MinMaxScaler(inputCol=features, outputCol=scaled)
+def scale_and_classify(classifier, features: str = "features", scaled: str = "scaled",
+                       dense_slots: int = 0) -> Pipeline:
+    """Min-max scaling fitted on the training rows, then the classifier.
+
+    ``dense_slots`` leading slots may have a nonzero minimum (see
+    :class:`flowsieve.operators.scaling.SparseMinMaxScaler`).
+    """
+    scaler = SparseMinMaxScaler(inputCol=features, outputCol=scaled, denseSlots=dense_slots)
     return Pipeline(stages=[scaler, classifier.setFeaturesCol(scaled)])
 
 
-def fit_and_score(train: DataFrame, test: DataFrame, classifier,
-                  features: str = "features") -> tuple[PipelineModel, DataFrame]:
+def fit_and_score(train: DataFrame, test: DataFrame, classifier, features: str = "features",
+                  dense_slots: int = 0) -> tuple[PipelineModel, DataFrame]:
     """Fit scaler and classifier on ``train``; return the model and ``test`` scored by it."""
-    model = scale_and_classify(classifier, features).fit(train)
+    model = scale_and_classify(classifier, features, dense_slots=dense_slots).fit(train)
     return model, model.transform(test)

@@ -8,7 +8,7 @@ import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.workspace import job_dir, path_exists
+from flowsieve.workspace import folder_bytes, job_dir, path_exists
 
 
 @functools.cache
@@ -35,3 +35,31 @@ def write_once(spark: SparkSession, df: DataFrame, path: str, **options) -> Data
     if not is_complete(spark, path):
         df.write.mode("overwrite").options(**options).parquet(path)
     return spark.read.parquet(path)
+
+
+# Target input bytes per task for iterative MLlib fits over a written table.
+FIT_PARTITION_BYTES = 64 << 20
+
+# Fewest partitions a fit input is read into. Fixed rather than taken from the
+# core count: bootstrap sampling in random forests is drawn per partition, so a
+# fixed count keeps a fit reproducible on any cluster.
+FIT_MIN_PARTITIONS = 8
+
+
+def read_for_fitting(spark: SparkSession, path: str) -> DataFrame:
+    """Read a written table with partitions sized for repeated passes.
+
+    Every pass of an iterative fit runs one task per partition, so the table is
+    spread over at least ``FIT_MIN_PARTITIONS`` partitions (fits are CPU-bound)
+    and at least one per 64 MB; many small files are packed into that many.
+    A large table keeps its file-based splits, which are already about that size.
+    """
+    df = spark.read.parquet(path)
+    by_size = -(-folder_bytes(spark, path) // FIT_PARTITION_BYTES)
+    wanted = max(FIT_MIN_PARTITIONS, by_size)
+    current = df.rdd.getNumPartitions()
+    if current < wanted:
+        df = df.repartition(wanted)
+    elif current > wanted:
+        df = df.coalesce(wanted)
+    return df

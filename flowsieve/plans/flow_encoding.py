@@ -80,7 +80,7 @@ def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
     """Per-slot training minimum and maximum of the 60/40 split's scaler."""
     runs = model_runs(spark, root)
     scaler = runs._scaler(60)
-    lo, hi = scaler.originalMin.toArray(), scaler.originalMax.toArray()
+    lo, hi = scaler.minima(), scaler.maxima()
     rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(zip(lo, hi))]
     return spark.createDataFrame(rows, "slot int, train_min double, train_max double")
 

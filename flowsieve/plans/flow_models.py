@@ -17,7 +17,6 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import MinMaxScaler, MinMaxScalerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +26,20 @@ from flowsieve.functions.metrics import METRIC_NAMES, metric_report
 from flowsieve.operators.classifiers import MODEL_NAMES, PROBABILISTIC, make_classifier
 from flowsieve.operators.encoding import fit_encoder, index_name
 from flowsieve.operators.flows import model_flows
-from flowsieve.plans.common import is_complete, versioned_dir
-from flowsieve.schema import FLOW_CATEGORICAL, FLOW_KEY, LABEL
+from flowsieve.operators.scaling import SparseMinMaxScaler, SparseMinMaxScalerModel
+from flowsieve.plans.common import is_complete, read_for_fitting, versioned_dir
+from flowsieve.schema import FLOW_CATEGORICAL, FLOW_KEY, FLOW_NUMERIC, LABEL
 from flowsieve.sources.tables import read_table
 
 TRAIN_PCTS = (60, 70, 80, 90)
 SPLIT_SEED = 7
 
+# MLlib bins every slot of every training row for a tree fit, so a wide one-hot
+# vector makes tree fits memory-heavy; only this many run at once.
+TREE_FITS_AT_ONCE = 2
+_TREE_MODELS = {"decision_tree", "random_forest", "boosted_trees"}
+_tree_slots = threading.BoundedSemaphore(TREE_FITS_AT_ONCE)
+
 
 @dataclass
 class EncodedFlows:
@@ -54,7 +60,7 @@ def encode_flows(spark: SparkSession, records: DataFrame, out_dir: str,
     """
     enc_path, table_path = f"{out_dir}/encoder", f"{out_dir}/table"
     if is_complete(spark, table_path) and is_complete(spark, f"{enc_path}/metadata"):
-        return EncodedFlows(PipelineModel.load(enc_path), spark.read.parquet(table_path), table_path)
+        return EncodedFlows(PipelineModel.load(enc_path), read_for_fitting(spark, table_path), table_path)
     flows = model_flows(records).withColumn("bucket", split_bucket(F.col(FLOW_KEY), SPLIT_SEED))
     flows = flows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -65,7 +71,7 @@ def encode_flows(spark: SparkSession, records: DataFrame, out_dir: str,
         encoder.transform(flows).select(*keep, "features").write.mode("overwrite").parquet(table_path)
     finally:
         flows.unpersist()
-    return EncodedFlows(encoder, spark.read.parquet(table_path), table_path)
+    return EncodedFlows(encoder, read_for_fitting(spark, table_path), table_path)
 
 
 def full_vocab_encoding(spark: SparkSession, root: str) -> EncodedFlows:
@@ -81,6 +87,11 @@ def train_vocab_encoding(spark: SparkSession, root: str, train_pct: int) -> Enco
                         fit_below=train_cutoff(train_pct))
 
 
+def flow_scaler() -> SparseMinMaxScaler:
+    """Min-max scaling of the flow vector; only the numeric slots can have a nonzero minimum."""
+    return SparseMinMaxScaler(inputCol="features", outputCol="scaled", denseSlots=len(FLOW_NUMERIC))
+
+
 @dataclass
 class ModelRuns:
     """Fitted (split, model) pipelines and their metrics over one encoded table."""
@@ -96,16 +107,16 @@ class ModelRuns:
         bucket = F.col("bucket")
         return self.encoded.where(bucket < cut), self.encoded.where(bucket >= cut)
 
-    def _scaler(self, train_pct: int) -> MinMaxScalerModel:
+    def _scaler(self, train_pct: int) -> SparseMinMaxScalerModel:
         path = f"{self.store}/scalers/train_pct={train_pct}"
         if is_complete(self.spark, f"{path}/metadata"):
-            return MinMaxScalerModel.load(path)
+            return SparseMinMaxScalerModel.load(path)
         train, _ = self.split(train_pct)
-        scaler = MinMaxScaler(inputCol="features", outputCol="scaled").fit(train)
+        scaler = flow_scaler().fit(train)
         scaler.write().overwrite().save(path)
         return scaler
 
-    def _scaled_train(self, train_pct: int) -> tuple[MinMaxScalerModel, DataFrame]:
+    def _scaled_train(self, train_pct: int) -> tuple[SparseMinMaxScalerModel, DataFrame]:
         """Scaler of a split and its scaled training rows, persisted for the split's fits."""
         with self._lock:
             if train_pct not in self._scaled:
@@ -115,21 +126,26 @@ class ModelRuns:
                 self._scaled[train_pct] = (scaler, scaled.persist(StorageLevel.MEMORY_AND_DISK))
             return self._scaled[train_pct]
 
-    def model(self, name: str, train_pct: int) -> PipelineModel:
-        """The scaler-plus-classifier pipeline of a run, fitted once and stored."""
+    def model(self, name: str, train_pct: int, save: bool = True) -> PipelineModel:
+        """The scaler-plus-classifier pipeline of a run; stored when ``save`` so later jobs reuse it."""
         path = f"{self.store}/models/{name}/train_pct={train_pct}"
         if is_complete(self.spark, f"{path}/metadata"):
             return PipelineModel.load(path)
         scaler, scaled = self._scaled_train(train_pct)
-        classifier = make_classifier(name, features="scaled").fit(scaled)
+        if name in _TREE_MODELS:
+            with _tree_slots:
+                classifier = make_classifier(name, features="scaled").fit(scaled)
+        else:
+            classifier = make_classifier(name, features="scaled").fit(scaled)
         model = PipelineModel(stages=[scaler, classifier])
-        model.write().overwrite().save(path)
+        if save:
+            model.write().overwrite().save(path)
         return model
 
-    def scored(self, name: str, train_pct: int) -> DataFrame:
+    def scored(self, name: str, train_pct: int, save: bool = True) -> DataFrame:
         """Test rows of a split, scored by the run's model."""
         _, test = self.split(train_pct)
-        return self.model(name, train_pct).transform(test)
+        return self.model(name, train_pct, save).transform(test)
 
     def metrics_path(self, name: str, train_pct: int) -> str:
         return f"{self.store}/metrics/model={name}/train_pct={train_pct}"
@@ -138,12 +154,12 @@ class ModelRuns:
         """Fit, score and write the eight metric rows of one run, unless already written."""
         path = self.metrics_path(name, train_pct)
         if not is_complete(self.spark, path):
-            report = metric_report(self.scored(name, train_pct).select("prediction", LABEL))
+            report = metric_report(self.scored(name, train_pct, save=False).select("prediction", LABEL))
             report.coalesce(1).write.mode("overwrite").parquet(path)
         return path
 
     def metric_table(self, names: Sequence[str] = MODEL_NAMES,
-                     train_pcts: Iterable[int] = TRAIN_PCTS, parallel: int = 4) -> DataFrame:
+                     train_pcts: Iterable[int] = TRAIN_PCTS, parallel: int = 8) -> DataFrame:
         """(model, train_pct, metric, value) for every run, running those not yet written.
 
         Runs are independent Spark jobs; a few are submitted at once so small
