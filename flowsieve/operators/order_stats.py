@@ -13,7 +13,7 @@ in two levels instead:
    a group, so a boundary bucket holds at most ``width`` rows.
 
 The result is one threshold key per group; selecting ``key <= threshold`` is a
-plain filter after a join with a table of one row per group.
+plain filter after a size-checked broadcast join with that table of one row per group.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.operators.joins import join_small
+
 DEFAULT_WIDTH = 1 << 16
 
 
@@ -60,7 +62,7 @@ def kth_smallest(
     boundary = counts.where(
         (F.col("_k") >= 1) & (F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_cum") >= F.col("_k"))
     ).select(*g, "_cb", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_r"))
-    inside = keyed.join(boundary, g + ["_cb"])
+    inside = join_small(keyed, boundary, g + ["_cb"])
     rank = F.row_number().over(Window.partitionBy(*g).orderBy("_key"))
     return (
         inside.withColumn("_rn", rank)
@@ -76,7 +78,7 @@ def first_k_per_group(df: DataFrame, groups: Sequence[str], key: str, k: int,
     if largest:
         signed = df.withColumn("_neg_key", -F.col(key).cast("bigint"))
         thr = kth_smallest(signed, g, "_neg_key", k_of_n=lambda n: F.lit(k), width=width)
-        picked = signed.join(thr, g).where(F.col("_neg_key") <= F.col("threshold"))
+        picked = join_small(signed, thr, g).where(F.col("_neg_key") <= F.col("threshold"))
         return picked.drop("_neg_key", "threshold")
     thr = kth_smallest(df, g, key, k_of_n=lambda n: F.lit(k), width=width)
-    return df.join(thr, g).where(F.col(key) <= F.col("threshold")).drop("threshold")
+    return join_small(df, thr, g).where(F.col(key) <= F.col("threshold")).drop("threshold")

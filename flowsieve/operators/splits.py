@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.hashing import split_bucket, train_cutoff
+from flowsieve.operators.joins import join_small
 from flowsieve.operators.order_stats import kth_smallest
 
 
@@ -21,13 +22,15 @@ def side_of(is_train: Column) -> Column:
     return F.when(is_train, F.lit("train")).otherwise(F.lit("test"))
 
 
-def hash_sides(df: DataFrame, key: str, train_pcts, seed: int = 7) -> DataFrame:
-    """(train_pct, key, side) for every key and ratio."""
-    keyed = df.select(key, split_bucket(F.col(key), seed).alias("_bucket"))
+def hash_sides(df: DataFrame, key: str, train_pcts, seed: int = 7, carry=()) -> DataFrame:
+    """(train_pct, key, side, ``carry``...) for every key and ratio, with no join or shuffle."""
+    keyed = df.select(key, *carry, split_bucket(F.col(key), seed).alias("_bucket"))
     pcts = F.array(*[F.lit(int(p)) for p in train_pcts])
     cut = F.array(*[F.lit(train_cutoff(p)) for p in train_pcts])
-    exploded = keyed.select(key, "_bucket", F.inline(F.arrays_zip(pcts.alias("train_pct"), cut.alias("_cut"))))
-    return exploded.select(F.col("train_pct").cast("int"), key, side_of(F.col("_bucket") < F.col("_cut")).alias("side"))
+    exploded = keyed.select(key, *carry, "_bucket",
+                            F.inline(F.arrays_zip(pcts.alias("train_pct"), cut.alias("_cut"))))
+    return exploded.select(F.col("train_pct").cast("int"), key,
+                           side_of(F.col("_bucket") < F.col("_cut")).alias("side"), *carry)
 
 
 def random_sides(df: DataFrame, train_fraction: float, seed: int = 7) -> DataFrame:
@@ -54,10 +57,11 @@ def stratified_sides(df: DataFrame, key: str, klass: str, train_fraction_tenths:
     counts = counts.withColumn("_k", k)
     boundary = counts.where((F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_cum") >= F.col("_k"))).select(
         "_g", F.col("_bucket").alias("_b_star"), (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("k"))
-    inside = d.join(boundary, "_g").where(F.col("_bucket") == F.col("_b_star"))
+    boundary = boundary.checkpoint(eager=True)
+    inside = join_small(d, boundary, "_g").where(F.col("_bucket") == F.col("_b_star"))
     thr = kth_smallest(inside, ["_g"], key, targets=boundary.select("_g", "k"))
     cuts = boundary.join(thr, "_g", "left")
-    tagged = d.join(cuts, "_g", "left")
+    tagged = join_small(d, cuts, "_g", "left")
     is_train = (F.col("_b_star").isNotNull()) & (
         (F.col("_bucket") < F.col("_b_star"))
         | ((F.col("_bucket") == F.col("_b_star")) & (F.col(key) <= F.col("threshold")))

@@ -68,6 +68,11 @@ SELECT col5, CASE WHEN tp + fp = 0 THEN NULL ELSE CAST(tp AS DOUBLE) / (tp + fp)
 RECALL_SQL = _CONFUSION + """
 SELECT col5, CASE WHEN tp + fn = 0 THEN NULL ELSE CAST(tp AS DOUBLE) / (tp + fn) END AS recall FROM c"""
 
+F1_SQL = _CONFUSION + """,
+r AS (SELECT col5, CASE WHEN tp + fp = 0 THEN NULL ELSE CAST(tp AS DOUBLE) / (tp + fp) END AS pr,
+             CASE WHEN tp + fn = 0 THEN NULL ELSE CAST(tp AS DOUBLE) / (tp + fn) END AS re FROM c)
+SELECT col5, CASE WHEN pr + re = 0 THEN NULL ELSE 2 * pr * re / (pr + re) END AS f1 FROM r"""
+
 METRIC_REPORT_SQL = _CONFUSION + """,
 t AS (SELECT CAST(sum(tp) AS DOUBLE) AS tp, CAST(sum(fp) AS DOUBLE) AS fp, CAST(sum(tn) AS DOUBLE) AS tn,
              CAST(sum(fn) AS DOUBLE) AS fn, CAST(sum(n) AS DOUBLE) AS n FROM c),

@@ -128,7 +128,7 @@ def split_ladder(spark: SparkSession, root: str) -> DataFrame:
 def split_class_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows, positives and positive share on each side of each split ratio."""
     flows = distinct_flows(_records(spark, root)).select(FLOW_KEY, LABEL)
-    sides = hash_sides(flows, FLOW_KEY, TRAIN_PCTS).join(flows, FLOW_KEY)
+    sides = hash_sides(flows, FLOW_KEY, TRAIN_PCTS, carry=[LABEL])
     counts = sides.groupBy("train_pct", "side").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(LABEL) == 1).alias("n_positive"))
     share = F.try_divide(F.col("n_positive").cast("double"), F.col("n_rows").cast("double"))

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,13 @@ SPLIT_SEED = 7
 # vector makes tree fits memory-heavy; only this many run at once.
 TREE_FITS_AT_ONCE = 2
 _TREE_MODELS = {"decision_tree", "random_forest", "boosted_trees"}
+
+# Models that consider every slot at every split. A slot constant on the
+# training rows offers no split, so these models are fitted on the varying
+# slots only: same trees and predictions, less input to bin and scan. The
+# random forest keeps every slot, since its per-node sample size depends on
+# the slot count.
+_ALL_SLOT_TREES = {"decision_tree", "boosted_trees"}
 _tree_slots = threading.BoundedSemaphore(TREE_FITS_AT_ONCE)
 
 
@@ -132,12 +140,18 @@ class ModelRuns:
         if is_complete(self.spark, f"{path}/metadata"):
             return PipelineModel.load(path)
         scaler, scaled = self._scaled_train(train_pct)
+        stages, features = [scaler], "scaled"
+        varying = [i for i, (a, b) in enumerate(zip(scaler.minima(), scaler.maxima())) if a != b]
+        if name in _ALL_SLOT_TREES and varying and len(varying) < len(scaler.minima()):
+            slicer = VectorSlicer(inputCol="scaled", outputCol="scaled_varying", indices=varying)
+            stages.append(slicer)
+            scaled, features = slicer.transform(scaled), "scaled_varying"
         if name in _TREE_MODELS:
             with _tree_slots:
-                classifier = make_classifier(name, features="scaled").fit(scaled)
+                classifier = make_classifier(name, features=features).fit(scaled)
         else:
-            classifier = make_classifier(name, features="scaled").fit(scaled)
-        model = PipelineModel(stages=[scaler, classifier])
+            classifier = make_classifier(name, features=features).fit(scaled)
+        model = PipelineModel(stages=[*stages, classifier])
         if save:
             model.write().overwrite().save(path)
         return model
@@ -299,13 +313,24 @@ def compare_models_by_proto(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def compare_models_train_only_vocab(spark: SparkSession, root: str) -> DataFrame:
-    """The 160-row comparison with each split's vocabularies learned from its training side."""
-    tables = []
-    for pct in TRAIN_PCTS:
-        encoded = train_vocab_encoding(spark, root, pct)
-        store = versioned_dir(spark, "model_runs", root, "train", pct)
-        tables.append(ModelRuns(spark, encoded.table, store).metric_table(MODEL_NAMES, [pct]))
+def compare_models_train_only_vocab(spark: SparkSession, root: str, parallel: int = 8) -> DataFrame:
+    """The 160-row comparison with each split's vocabularies learned from its training side.
+
+    The four encodings are built at once, then all 20 runs share one pool of
+    concurrent fits; each split keeps its own run store.
+    """
+    with ThreadPoolExecutor(max_workers=len(TRAIN_PCTS)) as pool:
+        encodings = list(pool.map(lambda p: train_vocab_encoding(spark, root, p), TRAIN_PCTS))
+    stores = {p: ModelRuns(spark, e.table, versioned_dir(spark, "model_runs", root, "train", p))
+              for p, e in zip(TRAIN_PCTS, encodings)}
+    runs = [(p, name) for p in TRAIN_PCTS for name in MODEL_NAMES]
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            list(pool.map(lambda r: stores[r[0]].run(r[1], r[0]), runs))
+    finally:
+        for store in stores.values():
+            store.release()
+    tables = [stores[p].metric_table(MODEL_NAMES, [p]) for p in TRAIN_PCTS]
     out = tables[0]
     for t in tables[1:]:
         out = out.unionByName(t)

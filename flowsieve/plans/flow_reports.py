@@ -54,6 +54,11 @@ def recall(spark: SparkSession, root: str) -> DataFrame:
     return _rule_counts(spark, root).select("col5", "recall")
 
 
+def f1(spark: SparkSession, root: str) -> DataFrame:
+    """F1 of the TTL rule per protocol: harmonic mean of precision and recall, NULL when undefined."""
+    return _rule_counts(spark, root).select("col5", "f1")
+
+
 def metric_report(spark: SparkSession, root: str) -> DataFrame:
     """The eight-row metric table of the TTL rule over all flows."""
     scored = ttl_rule_scored(flows(spark, root))

@@ -96,12 +96,21 @@ def tag_label(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Capture metadata beside distinct statistic rows; unmatched rows of either side kept."""
+    """Capture metadata beside distinct statistic rows; unmatched rows of either side kept.
+
+    A full outer join would shuffle the statistic rows by capture file, one
+    task per capture. Instead the statistic rows take a left join with the
+    (broadcast) captures table, and the captures without any row are found
+    from the distinct capture files, a small aggregate.
+    """
     stats = distinct_stats(stats_table(spark, root)).select("capture_file", "line_no", "hh_d1_weight_0")
-    caps = captures_table(spark, root).select(F.col("capture_file").alias("_cf"), "family", "malicious")
-    joined = stats.join(caps, stats["capture_file"] == caps["_cf"], "full")
-    return joined.select(F.coalesce(F.col("capture_file"), F.col("_cf")).alias("capture_file"),
-                         "line_no", "family", "malicious", "hh_d1_weight_0")
+    caps = captures_table(spark, root).select("capture_file", "family", "malicious")
+    matched = stats.join(caps, "capture_file", "left")
+    present = stats.select("capture_file").distinct()
+    empty = caps.join(present, "capture_file", "left_anti").select(
+        "capture_file", F.lit(None).cast("bigint").alias("line_no"), "family", "malicious",
+        F.lit(None).cast("double").alias("hh_d1_weight_0"))
+    return matched.select("capture_file", "line_no", "family", "malicious", "hh_d1_weight_0").unionByName(empty)
 
 
 def head_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ CASES = [
     (flow_reports.accuracy, X.ACCURACY_SQL),
     (flow_reports.precision, X.PRECISION_SQL),
     (flow_reports.recall, X.RECALL_SQL),
+    (flow_reports.f1, X.F1_SQL),
     (flow_reports.metric_report, X.METRIC_REPORT_SQL),
     (flow_reports.filter_outcome, X.FILTER_OUTCOME_SQL),
     (flow_reports.label_balance, X.LABEL_BALANCE_SQL),
