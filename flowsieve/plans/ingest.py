@@ -10,7 +10,7 @@ from flowsieve.functions.columns import is_missing
 from flowsieve.operators.flows import distinct_flows
 from flowsieve.operators.merge import merge_batches
 from flowsieve.plans.common import versioned_dir
-from flowsieve.schema import FLOW_COUNTS, FLOW_FIELDS, FLOW_KEY, FLOW_RECORD_SCHEMA, LABEL, STATS_KEYS
+from flowsieve.schema import FLOW_COUNTS, FLOW_FIELDS, FLOW_KEY, LABEL, STATS_KEYS
 from flowsieve.sources.csv_io import read_csv_folder, write_csv_folder
 from flowsieve.sources.flow_lines import infer_csv, typed_lines
 from flowsieve.sources.tables import read_table

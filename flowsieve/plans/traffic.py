@@ -19,7 +19,7 @@ from flowsieve.functions.columns import col, quoted, zero_filled
 from flowsieve.functions.metrics import metric_report
 from flowsieve.operators.order_stats import first_k_per_group
 from flowsieve.operators.profiles import profile
-from flowsieve.operators.pruning import ColumnPruner, ColumnPrunerModel, filled_value
+from flowsieve.operators.pruning import ColumnPruner, ColumnPrunerModel
 from flowsieve.operators.ranking import anova_f, top_k
 from flowsieve.plans.common import is_complete, versioned_dir
 from flowsieve.schema import STATS_KEYS, statistic_columns
