@@ -25,6 +25,13 @@ from pyspark.sql import DataFrame
 from flowsieve.schema import FLOW_CATEGORICAL, FLOW_NUMERIC
 
 
+# The numeric slots and the one-hot slots as separate vectors; ``features`` is
+# their concatenation. Keeping the blocks lets scaling treat them apart
+# without slicing the wide vector.
+NUMERIC_BLOCK = "numeric_block"
+ONEHOT_BLOCK = "onehot_block"
+
+
 def index_name(column: str) -> str:
     return f"{column}_index"
 
@@ -43,7 +50,7 @@ def fit_encoder(
     """Fit the index, one-hot and assembly stages on ``df``.
 
     The result keeps the input columns and adds ``<col>_index`` for each
-    category column plus the assembled vector ``output``.
+    category column, the numeric and one-hot blocks, and the assembled vector ``output``.
     """
     indexer = StringIndexer(
         inputCols=list(categorical),
@@ -60,23 +67,21 @@ def fit_encoder(
         outputCols=[vector_name(c) for c in categorical],
         dropLast=True,
     )
-    assembled = output if not train_only else f"{output}_wide"
-    assembler = VectorAssembler(
-        inputCols=list(numeric) + [vector_name(c) for c in categorical],
-        outputCol=assembled,
-        handleInvalid="error",
-    )
-    stages = [indexer, onehot, assembler]
+    numeric_block = VectorAssembler(inputCols=list(numeric), outputCol=NUMERIC_BLOCK, handleInvalid="error")
+    wide = f"{ONEHOT_BLOCK}_wide" if train_only else ONEHOT_BLOCK
+    onehot_block = VectorAssembler(inputCols=[vector_name(c) for c in categorical], outputCol=wide,
+                                   handleInvalid="error")
+    stages = [indexer, onehot, numeric_block, onehot_block]
     if train_only:
         # With an "unseen" index k the one-hot block has k slots; dropping the
         # slot of the last training category leaves k - 1 slots, in which both
         # the last training category and any unseen one set nothing.
-        keep, offset = [], len(numeric)
+        keep, offset = [], 0
         for k in widths:
             keep.extend(range(offset, offset + k - 1))
             offset += k
-        keep = list(range(len(numeric))) + keep
-        stages.append(VectorSlicer(inputCol=assembled, outputCol=output, indices=keep))
+        stages.append(VectorSlicer(inputCol=wide, outputCol=ONEHOT_BLOCK, indices=keep))
+    stages.append(VectorAssembler(inputCols=[NUMERIC_BLOCK, ONEHOT_BLOCK], outputCol=output))
     return Pipeline(stages=stages).fit(df)
 
 

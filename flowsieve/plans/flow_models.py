@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.hashing import split_bucket, train_cutoff
 from flowsieve.functions.metrics import METRIC_NAMES, metric_report
 from flowsieve.operators.classifiers import MODEL_NAMES, PROBABILISTIC, make_classifier
-from flowsieve.operators.encoding import fit_encoder, index_name
+from flowsieve.operators.encoding import NUMERIC_BLOCK, ONEHOT_BLOCK, fit_encoder, index_name
 from flowsieve.operators.flows import model_flows
 from flowsieve.operators.scaling import SparseMinMaxScaler, SparseMinMaxScalerModel
 from flowsieve.plans.common import is_complete, read_for_fitting, versioned_dir
@@ -76,7 +76,8 @@ def encode_flows(spark: SparkSession, records: DataFrame, out_dir: str,
         encoder = fit_encoder(fit_rows, train_only=fit_below is not None)
         encoder.write().overwrite().save(enc_path)
         keep = [FLOW_KEY, LABEL, "bucket", "col5", "col6"] + [index_name(c) for c in FLOW_CATEGORICAL]
-        encoder.transform(flows).select(*keep, "features").write.mode("overwrite").parquet(table_path)
+        encoder.transform(flows).select(*keep, NUMERIC_BLOCK, ONEHOT_BLOCK, "features") \
+            .write.mode("overwrite").parquet(table_path)
     finally:
         flows.unpersist()
     return EncodedFlows(encoder, read_for_fitting(spark, table_path), table_path)
@@ -97,7 +98,8 @@ def train_vocab_encoding(spark: SparkSession, root: str, train_pct: int) -> Enco
 
 def flow_scaler() -> SparseMinMaxScaler:
     """Min-max scaling of the flow vector; only the numeric slots can have a nonzero minimum."""
-    return SparseMinMaxScaler(inputCol="features", outputCol="scaled", denseSlots=len(FLOW_NUMERIC))
+    return SparseMinMaxScaler(inputCol="features", outputCol="scaled", denseSlots=len(FLOW_NUMERIC),
+                              headCol=NUMERIC_BLOCK, tailCol=ONEHOT_BLOCK)
 
 
 @dataclass
