@@ -19,17 +19,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.llm.batching import PartValues, text_groups
 from flowsieve.sources.tables import read_table
 
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int32).max
 
-# Pre-tokens whose counts a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
-
-# Characters of text whose new pre-tokens are merged in one batch.
-GROUP_CHARS = 4_000_000
-
 # Tokens that fit the context window which ``over_limit`` refers to.
 CONTEXT_TOKENS = 4096
 
@@ -135,39 +130,22 @@ class PieceMerger:
 
 
 @functools.lru_cache(maxsize=2)
-def _merger(model_path: str) -> tuple[PieceMerger, dict[str, int]]:
-    return PieceMerger(model_path), {}
+def _merger(model_path: str) -> tuple[PieceMerger, PartValues]:
+    merger = PieceMerger(model_path)
+    return merger, PartValues(merger.count)
 
 
 def count_text_tokens(texts: Iterable[str | None], model_path: str) -> list[int]:
     """Tokens of each text, without begin, end or padding tokens; 0 for null and empty texts."""
-    merger, seen = _merger(model_path)
+    merger, counts = _merger(model_path)
     out: list[int] = []
-    for group in _groups(texts):
+    for group in text_groups(texts):
         parts = [merger.pretoken.findall(" " + text.replace(SPACE, " ")) if text else [] for text in group]
-        fresh = list({p for own in parts for p in own if p not in seen})
-        if len(seen) + len(fresh) > REMEMBERED:
-            seen.clear()
-            fresh = list({p for own in parts for p in own})
-        if fresh:
-            seen.update(zip(fresh, merger.count(fresh).tolist()))
-        out += [sum(map(seen.__getitem__, own)) for own in parts]
+        count = counts.learn(parts)
+        out += [sum(map(count, own)) for own in parts]
     return out
 
 
-def _groups(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
-    """Consecutive texts, about ``GROUP_CHARS`` characters at a time."""
-    group, held = [], 0
-    for text in texts:
-        group.append(text)
-        held += len(text or "")
-        if held >= GROUP_CHARS:
-            yield group
-            group, held = [], 0
-    if group:
-        yield group
-
-
 def token_counts(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, the token count of the whole column ``text``, to ``docs``.
 
