@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,16 +108,20 @@ def quoted_items(text: Column, items: DataFrame) -> Column:
     found = []
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block).orderBy("item_id", "text")
-        sent = spark.sparkContext.broadcast([tuple(row) for row in own.collect()])
+        found.append(_finding(spark.sparkContext.broadcast([tuple(row) for row in own.collect()]), kind)(text))
+    return F.concat(*found)
 
-        @F.pandas_udf(f"array<struct<item_id: {kind}, edits: int>>")
-        def quoted(batches: Iterator[pd.Series], sent=sent) -> Iterator[pd.Series]:
-            finder = PassageFinder(sent.value)
-            for batch in batches:
-                yield pd.Series([[{"item_id": k, "edits": e} for k, e in finder.find(t)] for t in batch], dtype=object)
 
-        found.append(quoted(text))
-    return F.concat(*found)
+def _finding(sent: Broadcast, kind: str):
+    """A column function that finds one block of items, sent to the tasks."""
+
+    @F.pandas_udf(f"array<struct<item_id: {kind}, edits: int>>")
+    def quoted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        finder = PassageFinder(sent.value)
+        for batch in batches:
+            yield pd.Series([[{"item_id": k, "edits": e} for k, e in finder.find(t)] for t in batch], dtype=object)
+
+    return quoted
 
 
 def contaminated_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
