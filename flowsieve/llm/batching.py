@@ -47,7 +47,7 @@ class PartValues:
         return seen.__getitem__
 
 
-def training_texts(docs: DataFrame, labelled: DataFrame, rows: int, text_bytes: int) -> list[tuple[str, object]]:
+def training_texts(docs: DataFrame, labelled: DataFrame, rows: int, text_bytes: int) -> Iterator[tuple[str, object]]:
     """A sample of at most about ``rows`` texts and ``text_bytes`` bytes with their labels.
 
     ``labelled`` has ``doc_id`` and ``label``. Rows are drawn by a hash of ``doc_id``, so
@@ -58,9 +58,10 @@ def training_texts(docs: DataFrame, labelled: DataFrame, rows: int, text_bytes:
     size = usable.select("doc_id", F.octet_length("text").alias("n")).join(labelled, "doc_id").agg(
         F.count("n"), F.sum("n")).first()
     if not size[0]:
-        return []
+        return
     share = min(1.0, rows / size[0], text_bytes / size[1])
     drawn = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = usable.where(drawn).join(labelled.where(drawn), "doc_id").toPandas()
-    sample = sample.sort_values(["doc_id", "text"])
-    return list(zip(sample["text"], sample["label"]))
+    sample = usable.where(drawn).join(labelled.where(drawn), "doc_id")
+    # Partition by partition, so that the caller need not hold all texts.
+    for row in sample.orderBy("doc_id", "text").toLocalIterator():
+        yield row["text"], row["label"]

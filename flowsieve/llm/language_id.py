@@ -102,11 +102,12 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def fit_language_net(sample: list[tuple[str, str]]) -> LanguageNet:
+def fit_language_net(sample: Iterable[tuple[str, str]]) -> LanguageNet:
     """Train filters and softmax together on texts and their languages.
 
     An empty sample gives a network without languages, which calls every text ``und``.
     """
+    sample = list(sample)
     languages = sorted({language for _, language in sample})
     random = np.random.default_rng(0)
     filters = [random.normal(0, 0.3, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS]

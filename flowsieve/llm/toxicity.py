@@ -36,7 +36,10 @@ LEAST_WORDS = 10
 
 # The model is fitted on at most about so many labelled texts and bytes.
 SAMPLE_ROWS = 12_000
-SAMPLE_BYTES = 48_000_000
+SAMPLE_BYTES = 20_000_000
+
+# Words whose n-grams are handled at a time while fitting.
+SLICE = 50_000
 
 EPOCHS = 30
 STEP = 0.05
@@ -126,23 +129,30 @@ class _Adam:
         self.weights -= STEP * (self.mean / (1 - 0.9**self.n)) / (np.sqrt(self.square / (1 - 0.99**self.n)) + 1e-7)
 
 
-def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel:
+def fit_toxicity(sample: Iterable[tuple[str, int]]) -> ToxicityModel:
     """Train n-gram vectors and softmax on texts labelled 1 (toxic) or 0.
 
     Each text teaches through its most toxic passage as the model sees it at that time.
     Without any text of one of the labels, every text gets the same score.
     """
-    texts = [(words(text), int(label)) for text, label in sample]
-    texts = [(own, label) for own, label in texts if own]
-    target = np.array([label for _, label in texts], float)
+    number: dict[str, int] = {}
+    texts, target = [], []
+    for text, label in sample:
+        if own := words(text):
+            texts.append(np.array([number.setdefault(p, len(number)) for p in own], np.int32))
+            target.append(float(label))
+    target = np.array(target)
     if not len(texts) or target.min() == target.max():
         return ToxicityModel(np.zeros(BUCKETS), 5.0 if len(texts) and target.max() else -5.0)
-    number: dict[str, int] = {}
-    lengths = np.array([len(own) for own, _ in texts])
-    ids = np.fromiter((number.setdefault(p, len(number)) for own, _ in texts for p in own), np.int32, lengths.sum())
-    buckets, owner = word_grams(list(number))
-    n_grams = np.maximum(np.bincount(owner, minlength=len(number)), 1)
-    known = np.bincount(buckets, minlength=BUCKETS) >= LEAST_WORDS
+    lengths = np.array([len(own) for own in texts])
+    ids = np.concatenate(texts)
+    parts = list(number)
+    # Word by word in slices, as the n-grams take far more room than the words.
+    grams = [word_grams(parts[at:at + SLICE]) for at in range(0, len(parts), SLICE)]
+    known = sum(np.bincount(buckets, minlength=BUCKETS) for buckets, _ in grams) >= LEAST_WORDS
+    n_grams = np.maximum(np.concatenate([np.bincount(owner, minlength=len(parts[i * SLICE:(i + 1) * SLICE]))
+                                         for i, (_, owner) in enumerate(grams)]), 1)
+    grams = [(buckets[known[buckets]], owner[known[buckets]]) for buckets, owner in grams]
     begin, end, first = _passages(lengths)
     passages = np.diff(first, append=len(begin))
 
@@ -152,7 +162,8 @@ def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel:
     offset = _Adam(np.array([-2.0]))
     for _ in range(EPOCHS):
         scores = vectors.weights @ softmax.weights
-        per_word = np.bincount(owner, scores[buckets], len(number)) / n_grams
+        per_word = np.concatenate([np.bincount(owner, scores[buckets], len(parts[i * SLICE:(i + 1) * SLICE]))
+                                   for i, (buckets, owner) in enumerate(grams)]) / n_grams
         total = np.concatenate(([0.0], np.cumsum(per_word[ids])))
         value = (total[end] - total[begin]) / (end - begin)
         most = np.maximum.reduceat(value, first)
@@ -162,7 +173,8 @@ def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel:
         span = end[at] - begin[at]
         place = np.repeat(begin[at], span) + np.arange(span.sum()) - np.repeat(np.cumsum(span) - span, span)
         by_word = np.bincount(ids[place], np.repeat(error * SHARPNESS / span, span), len(number)) / n_grams
-        by_gram = np.bincount(buckets, by_word[owner], BUCKETS) * known
+        by_gram = sum(np.bincount(buckets, by_word[i * SLICE + owner], BUCKETS)
+                      for i, (buckets, owner) in enumerate(grams))
         slope = by_gram[:, None] * softmax.weights + DECAY * vectors.weights
         softmax_slope = by_gram @ vectors.weights
         vectors.step(slope)
