@@ -31,8 +31,8 @@ DIMENSIONS = 8
 # Words averaged into one passage; passages start at every half of it.
 PASSAGE = 8
 
-# N-grams of fewer words in the sample have no vector of their own.
-LEAST_WORDS = 10
+# N-grams that fewer texts of the sample hold have no vector: they could only be learned by heart.
+LEAST_TEXTS = 10
 
 # The model is fitted on at most about so many labelled texts and bytes.
 SAMPLE_ROWS = 12_000
@@ -149,7 +149,9 @@ def fit_toxicity(sample: Iterable[tuple[str, int]]) -> ToxicityModel:
     parts = list(number)
     # Word by word in slices, as the n-grams take far more room than the words.
     grams = [word_grams(parts[at:at + SLICE]) for at in range(0, len(parts), SLICE)]
-    known = sum(np.bincount(buckets, minlength=BUCKETS) for buckets, _ in grams) >= LEAST_WORDS
+    seen_in = np.bincount(np.concatenate([np.unique(own) for own in texts]), minlength=len(parts))
+    known = sum(np.bincount(buckets, seen_in[i * SLICE + owner], BUCKETS)
+                for i, (buckets, owner) in enumerate(grams)) >= LEAST_TEXTS
     n_grams = np.maximum(np.concatenate([np.bincount(owner, minlength=len(parts[i * SLICE:(i + 1) * SLICE]))
                                          for i, (_, owner) in enumerate(grams)]), 1)
     grams = [(buckets[known[buckets]], owner[known[buckets]]) for buckets, owner in grams]
