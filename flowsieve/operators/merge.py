@@ -1,48 +1,34 @@
 """Insert-if-absent merges into a keyed Parquet table, one folder per batch.
 
-Plain Parquet has no MERGE, so a keyed table is kept as one folder per
-committed batch. Merging batch ``b`` writes, into ``batch=b``, the batch's rows
-whose key appears neither earlier in the batch nor in any batch before ``b``
-(a left anti join on the key column only). Re-running batch ``b`` overwrites
-its own folder with the same rows, and a batch already committed is skipped,
-so re-running or restarting the whole merge changes nothing.
+Plain Parquet has no MERGE, so a keyed table is kept as one folder per committed batch.
+Merging a batch writes, into ``batch=<name>``, its rows whose key no other committed
+batch holds (a left anti join on the key column alone). A batch that was committed
+before is skipped, and one that was cut short is written anew, so repeating a merge
+changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowsieve.workspace import path_exists
 
 
-def batch_path(table: str, batch: str) -> str:
-    return f"{table}/batch={batch}"
-
-
-def committed(spark: SparkSession, table: str, batch: str) -> bool:
-    return path_exists(spark, f"{batch_path(table, batch)}/_SUCCESS")
-
-
-def merge_batch(spark: SparkSession, table: str, rows: DataFrame, key: str, batch: str,
-                earlier: list[str]) -> None:
-    """Insert the rows of ``rows`` whose ``key`` is not yet in the batches ``earlier``."""
-    fresh = rows.dropDuplicates([key])
-    if earlier:
-        paths = [batch_path(table, b) for b in earlier]
-        existing = spark.read.option("basePath", table).parquet(*paths).select(key)
-        fresh = fresh.join(existing, key, "left_anti")
-    fresh.write.mode("overwrite").parquet(batch_path(table, batch))
-
-
-def merge_batches(spark: SparkSession, table: str, source: DataFrame, key: str, batch_of: F.Column) -> DataFrame:
-    """Merge ``source`` batch by batch (ordered by ``batch_of``) and return the table."""
-    tagged = source.withColumn("_batch", batch_of.cast("string"))
-    batches = [r[0] for r in tagged.select("_batch").distinct().orderBy("_batch").collect()]
-    done: list[str] = []
-    for b in batches:
-        if not committed(spark, table, b):
-            merge_batch(spark, table, tagged.where(F.col("_batch") == b).drop("_batch"), key, b, done)
-        done.append(b)
-    paths = [batch_path(table, b) for b in done]
-    return spark.read.option("basePath", table).parquet(*paths).drop("batch")
+def committed_batches(spark: SparkSession, table: str) -> list[str]:
+    """Folders of all batches whose write has been committed."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/batch=*")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = sorted(status.getPath().toString() for status in fs.globStatus(hpath) or [])
+    return [f for f in folders if path_exists(spark, f"{f}/_SUCCESS")]
+
+
+def merge_batch(spark: SparkSession, table: str, rows: DataFrame, key: str, batch: str) -> DataFrame:
+    """Insert the rows whose ``key`` is not in the table yet, once per ``batch``; return the table."""
+    path = f"{table}/batch={batch}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        fresh = rows.dropDuplicates([key])
+        if earlier := committed_batches(spark, table):
+            existing = spark.read.schema(rows.schema).parquet(*earlier).select(key)
+            fresh = fresh.join(existing, key, "left_anti")
+        fresh.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(*committed_batches(spark, table))

@@ -155,8 +155,6 @@ class ColumnPruner(Estimator, _PrunerParams, DefaultParamsReadable, DefaultParam
         kept = [p["column_name"] for p in report if p["verdict"] == "kept"]
         if not any(p["verdict"] != "constant" for p in report):
             raise ValueError("every column is constant on the training rows; nothing would be kept")
-        if not kept:
-            raise ValueError("no column has variance above the threshold on the training rows")
         model = ColumnPrunerModel(keptCols=kept, keyCols=keys, inputCols=cols)
         model.report = report
         return self._copyValues(model)
@@ -178,6 +176,8 @@ class ColumnPrunerModel(Model, _PrunerParams, DefaultParamsReadable, DefaultPara
         return self.getOrDefault(self.keptCols)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if not self.kept():
+            raise ValueError("no column has variance above the threshold on the training rows")
         dropped = set(self.getOrDefault(self.inputCols)) - set(self.kept())
         return dataset.select(*[col(c) for c in dataset.columns if c not in dropped])
 

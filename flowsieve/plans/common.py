@@ -8,7 +8,7 @@ import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.workspace import folder_bytes, job_dir, path_exists
+from flowsieve.workspace import folder_bytes, input_state, job_dir, path_exists
 
 
 @functools.cache
@@ -20,9 +20,13 @@ def code_digest() -> str:
     return h.hexdigest()[:12]
 
 
-def versioned_dir(spark: SparkSession, job: str, *identity: object) -> str:
-    """A job folder tied to the job's identity and to the current code."""
-    return job_dir(spark, job, code_digest(), *identity)
+def versioned_dir(spark: SparkSession, job: str, root: str, *identity: object) -> str:
+    """A job folder tied to the files under ``root``, the job's parameters and the current code.
+
+    For results that are derived anew from their input. Tables that grow over many runs
+    belong in ``job_dir``, which outlives changes of input and code.
+    """
+    return job_dir(spark, job, code_digest(), root, input_state(spark, root), *identity)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -30,13 +34,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def write_once(spark: SparkSession, df: DataFrame, path: str, **options) -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet unless an earlier attempt committed it; read it back."""
-    if not is_complete(spark, path):
-        df.write.mode("overwrite").options(**options).parquet(path)
-    return spark.read.parquet(path)
-
-
 # Target input bytes per task for iterative MLlib fits over a written table.
 FIT_PARTITION_BYTES = 64 << 20
 

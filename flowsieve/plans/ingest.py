@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import is_missing
 from flowsieve.operators.flows import distinct_flows
-from flowsieve.operators.merge import merge_batches
+from flowsieve.operators.merge import merge_batch
 from flowsieve.plans.common import versioned_dir
 from flowsieve.schema import FLOW_COUNTS, FLOW_FIELDS, FLOW_KEY, LABEL, STATS_KEYS
 from flowsieve.sources.csv_io import read_csv_folder, write_csv_folder
 from flowsieve.sources.flow_lines import infer_csv, typed_lines
 from flowsieve.sources.tables import read_table
+from flowsieve.workspace import input_state, job_dir
 
 LINE_KEYS = ["file_name", "line_no"]
 
@@ -108,16 +109,15 @@ def validate_flows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_flows(spark: SparkSession, root: str) -> DataFrame:
-    """Flow records upserted day by day into a table keyed by flow_id.
+    """Flow records upserted into a table keyed by flow_id, which later runs add to.
 
-    Each day of flow start time is one batch; a flow_id already in the table is
-    left as it is. The table keeps one folder per committed day, so a rerun or
-    restart skips committed days and adds nothing.
+    The files present make one batch; a flow_id already in the table is left as it is.
+    Running again on the same files adds nothing, and after files have arrived, also
+    with flows of earlier days, only their new flows are added.
     """
-    out = versioned_dir(spark, "merge_flows", root)
     records = read_table(spark, root, "flow_records")
-    day = F.to_date(F.timestamp_seconds(F.col("col29")))
-    return merge_batches(spark, f"{out}/flows", records, FLOW_KEY, day)
+    table = f"{job_dir(spark, 'merge_flows', root)}/flows"
+    return merge_batch(spark, table, records, FLOW_KEY, input_state(spark, f"{root.rstrip('/')}/flow_records.parquet"))
 
 
 # Key columns whose equal values mark copies of one row, per table.

@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.plans.common import versioned_dir
+from flowsieve.plans.common import is_complete
 from flowsieve.plans.traffic import captures_table, fill, fit_pruner, with_family
 from flowsieve.plans.tuning import fit_scoring_models, score_with, scorable
 from flowsieve.schema import FLOW_FIELDS, FLOW_KEY, LABEL, STATS_KEYS
@@ -24,9 +24,14 @@ from flowsieve.streaming.runtime import (
     run_to_files,
     table_stream,
 )
+from flowsieve.workspace import job_dir
 
 LINE_KEYS = ["file_name", "line_no"]
 
+# Flows count until their hour has ended a day before the newest flow. Repeats are dropped
+# by the flow's own time, which may lie up to an hour before the end of its hour.
+LATENESS = "25 hours 1 second"
+
 
 def stream_ingest_flows(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Flow records streamed into a flow table, each flow_id written once across restarts.
@@ -34,7 +39,7 @@ def stream_ingest_flows(spark: SparkSession, root: str, max_files: int | None =
     The set of flow ids already written is the deduplication state, kept in
     the checkpoint; the exactly-once file sink appends the new flows.
     """
-    out = versioned_dir(spark, "stream_ingest_flows", root)
+    out = job_dir(spark, "stream_ingest_flows", root)
     stream = table_stream(spark, root, "flow_records", max_files).dropDuplicates([FLOW_KEY])
     run_to_files(stream, f"{out}/flows", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/flows")
@@ -43,15 +48,15 @@ def stream_ingest_flows(spark: SparkSession, root: str, max_files: int | None =
 def stream_hourly_attack_counts(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Flows, attacks and distinct sources per hour of flow start, over the flow stream.
 
-    Event time is the flow start (col29). With a 24-hour watermark, repeats of
+    Event time is the flow start (col29). With a watermark of ``LATENESS``, repeats of
     a flow are dropped while they can still arrive, and (hour, source) counts
     are kept in state until their hour is more than a day behind the newest
     flow. Each micro-batch writes the counts it changed; the final table takes
     the latest count of every (hour, source) and sums per hour.
     """
-    out = versioned_dir(spark, "stream_hourly_attack_counts", root)
+    out = job_dir(spark, "stream_hourly_attack_counts", root)
     stream = table_stream(spark, root, "flow_records", max_files)
-    timed = stream.withColumn("event_time", F.timestamp_seconds(F.col("col29"))).withWatermark("event_time", "24 hours")
+    timed = stream.withColumn("event_time", F.timestamp_seconds(F.col("col29"))).withWatermark("event_time", LATENESS)
     flows = timed.dropDuplicatesWithinWatermark([FLOW_KEY])
     per_source = flows.groupBy(F.window("event_time", "1 hour").alias("w"), "col1").agg(
         F.count(F.lit(1)).alias("n_flows"), F.count_if(F.col(LABEL) == 1).alias("n_attack"))
@@ -73,7 +78,7 @@ def stream_ingest_flow_csv(spark: SparkSession, root: str, max_files: int | None
     Lines are judged exactly as in the batch ingest; a line number already seen
     in its file is not written again.
     """
-    out = versioned_dir(spark, "stream_ingest_flow_csv", root)
+    out = job_dir(spark, "stream_ingest_flow_csv", root)
     judged = typed_lines(table_stream(spark, root, "flow_lines", max_files)).dropDuplicates(LINE_KEYS)
     tables = {
         "flows": lambda b: b.where(F.col("kind") == "good").select(*LINE_KEYS, *FLOW_FIELDS),
@@ -85,14 +90,22 @@ def stream_ingest_flow_csv(spark: SparkSession, root: str, max_files: int | None
     return read_batches(spark, f"{out}/flows", schema).drop("batch_id")
 
 
+def _kept_columns(spark: SparkSession, root: str, path: str) -> list[str]:
+    """The columns chosen when the stream first started, fitted and stored on that occasion."""
+    if not is_complete(spark, path):
+        kept = enumerate(fit_pruner(spark, root).kept())
+        spark.createDataFrame(kept, "position long, name string").coalesce(1).write.mode("overwrite").parquet(path)
+    return [row.name for row in spark.read.parquet(path).orderBy("position").collect()]
+
+
 def stream_prepare_traffic_stats(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Incoming statistic rows filled, labelled and projected on the columns kept on training rows.
 
-    The column selection is fitted on the batch table before the stream starts
-    and stays fixed; capture labels come from the static captures table.
+    The column selection is fitted on the batch table before the stream first
+    starts and is stored beside its checkpoint, so a restart keeps it; capture labels come from the static captures table.
     """
-    out = versioned_dir(spark, "stream_prepare_traffic_stats", root)
-    kept = fit_pruner(spark, root).kept()
+    out = job_dir(spark, "stream_prepare_traffic_stats", root)
+    kept = _kept_columns(spark, root, f"{out}/kept_columns")
     stream = table_stream(spark, root, "traffic_stats", max_files).dropDuplicates(STATS_KEYS)
     prepared = with_family(fill(stream), captures_table(spark, root))
     projected = prepared.select(*STATS_KEYS, *kept, "labels")
@@ -102,7 +115,7 @@ def stream_prepare_traffic_stats(spark: SparkSession, root: str, max_files: int
 
 def stream_score_flows(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Arriving flows scored once each by the saved encoder and random forest."""
-    out = versioned_dir(spark, "stream_score_flows", root)
+    out = job_dir(spark, "stream_score_flows", root)
     enc_path, clf_path = fit_scoring_models(spark, root)
     encoder, classifier = PipelineModel.load(enc_path), PipelineModel.load(clf_path)
     stream = scorable(table_stream(spark, root, "flow_records", max_files).dropDuplicates([FLOW_KEY]))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from flowsieve.sources.tables import read_table
-from flowsieve.workspace import path_exists
+from flowsieve.workspace import is_folder, path_exists
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -36,12 +36,17 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A stream over the files of table ``name`` in ``root``, with the table's schema."""
-    schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A stream over the files of table ``name`` in ``root``, with the table's schema.
+
+    A table is a folder of part files, which may gain more, or a single file.
+    """
+    reader = spark.readStream.schema(read_table(spark, root, name).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    table = f"{root.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def run_to_files(stream: DataFrame, sink: str, checkpoint: str) -> None:

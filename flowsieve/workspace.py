@@ -9,7 +9,6 @@ fresh temporary folder is taken once per session and made the checkpoint folder.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -56,17 +55,38 @@ def job_dir(spark: SparkSession, job: str, *identity: object) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, through the Hadoop file system of the session."""
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.exists(path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, through the Hadoop file system of the session."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path``, through the Hadoop file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return int(fs.getContentSummary(hpath).getLength())
+
+
+def input_state(spark: SparkSession, root: str) -> str:
+    """Digest of the names, sizes and modification times of all files under ``root``.
+
+    It changes whenever a table gains, loses or replaces a file, so results that are
+    stored under it are never taken for those of other data.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()
