@@ -133,15 +133,15 @@ def _times(at: np.ndarray, key: np.ndarray, codes: np.ndarray, starts: np.ndarra
 
 def _spanning_links(values: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that connect all ``values`` that links of at most ``max_bits`` bits connect."""
-    links, left = [], values
+    links: list[tuple[int, int]] = []
+    left = values
     while len(left):
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             at = reached.pop()
             near = np.bitwise_count(left ^ at) <= max_bits
             links += [(at, b) for b in left[near]]
-            reached += left[near].tolist()
-            reached = [np.uint64(x) for x in reached]
+            reached += list(left[near])
             left = left[~near]
     return links
 
