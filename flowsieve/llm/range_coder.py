@@ -42,11 +42,13 @@ class DamagedBlock(ValueError):
 
 
 class _Predictions:
-    """Order-1 and order-2 predictions of all blocks, by the position of an id in the table."""
+    """Order-1 and order-2 predictions of all blocks, by the position of an id in the table.
+
+    A context is held as one number: the position it predicts, times 8, plus its hits.
+    """
 
     def __init__(self, blocks: int):
-        self.next = [np.zeros(blocks << bits, np.int32) for bits in CONTEXT_BITS]
-        self.hits = [np.zeros(blocks << bits, np.int8) for bits in CONTEXT_BITS]
+        self.held = [np.zeros(blocks << bits, np.int32) for bits in CONTEXT_BITS]
         self.base = [np.arange(blocks) << bits for bits in CONTEXT_BITS]
         self.last = np.zeros(blocks, np.int64)
         self.before = np.zeros(blocks, np.int64)
@@ -56,15 +58,17 @@ class _Predictions:
         last = self.last[:n]
         keys = last * 0x9E3779B1, (last * 0x85EBCA6B + self.before[:n] * 0xC2B2AE35)
         self.at = [base[:n] + (key >> 12 & (1 << bits) - 1) for base, key, bits in zip(self.base, keys, CONTEXT_BITS)]
-        one, two = self.next[0][self.at[0]], self.next[1][self.at[1]]
-        return one, two, TRUST[0][self.hits[0][self.at[0]]], TRUST[1][self.hits[1][self.at[1]]]
-
-    def learn(self, actual: np.ndarray, one: np.ndarray, two: np.ndarray) -> None:
-        for next_, hits, at, guess in zip(self.next, self.hits, self.at, (one, two)):
-            known = hits[at]
-            right = guess == actual
-            hits[at] = np.where(right, np.minimum(known + 1, 7), np.maximum(known >> 1, 1))
-            next_[at] = np.where(right | (known > 1), guess, actual)
+        self.found = [held[at] for held, at in zip(self.held, self.at)]
+        one, two = self.found
+        return one >> 3, two >> 3, TRUST[0][one & 7], TRUST[1][two & 7]
+
+    def learn(self, actual: np.ndarray, right_one: np.ndarray, right_two: np.ndarray) -> None:
+        """Take in the ids that came, and whether each prediction was right."""
+        fresh = (actual << 3 | 1).astype(np.int32)
+        for held, at, found, right in zip(self.held, self.at, self.found, (right_one, right_two)):
+            hits = found & 7
+            wrong = np.where(hits > 1, found - hits + (hits >> 1), fresh)
+            held[at] = np.where(right, found + (hits < 7), wrong)
         n = len(actual)
         self.before[:n] = self.last[:n]
         self.last[:n] = actual
@@ -122,13 +126,14 @@ def encode_ids(ids: np.ndarray) -> bytes:
         one, two, share_one, share_two = model.guess(n)
         rest = (1 << MIX_BITS) - share_one - share_two
         start, end = total[actual] * rest >> TABLE_BITS, total[actual + 1] * rest >> TABLE_BITS
-        size = end - start + share_one * (one == actual) + share_two * (two == actual)
+        right_one, right_two = one == actual, two == actual
+        size = end - start + share_one * right_one + share_two * right_two
         start = start + share_one * (one < actual) + share_two * (two < actual)
         _shrink(low[:n], span[:n], start, size)
         for rows in _shift(low[:n], span[:n]):
             words[rows, used[rows]] = low[rows] >> np.uint64(48)
             used[rows] += 1
-        model.learn(actual, one, two)
+        model.learn(actual, right_one, right_two)
     for part in (48, 32, 16, 0):
         words[np.arange(blocks), used] = low >> np.uint64(part) & np.uint64(0xFFFF)
         used += 1
@@ -147,6 +152,8 @@ def decode_ids(segment: bytes) -> np.ndarray:
         raise DamagedBlock("the segment's table is damaged")
     table, counts = np.frombuffer(tables, "<u4").reshape(2, -1)
     total = _frequencies(counts)
+    # The id that holds each of the order-0 frequencies.
+    holder = np.repeat(np.arange(distinct, dtype=np.int32), np.diff(total))
     blocks = -(-n_ids // BLOCK)
     index = np.frombuffer(segment, "<u4", 2 * blocks, 16 + 8 * distinct).reshape(-1, 2).astype(np.int64)
     words = np.frombuffer(segment, "<u2", offset=16 + 8 * distinct + 8 * blocks)
@@ -170,17 +177,18 @@ def decode_ids(segment: bytes) -> np.ndarray:
         near_share, far_share = np.where(swap, share_two, share_one), np.where(swap, share_one, share_two)
         value, is_near = _without(value, near, near_share, total, rest)
         value, is_far = _without(value, far, far_share, total, rest)
-        plain = np.searchsorted(total, ((value + 1 << TABLE_BITS) - 1) // rest, "right") - 1
+        plain = holder.take(((value + 1 << TABLE_BITS) - 1) // rest, mode="clip")
         actual = np.where(is_near, near, np.where(is_far, far, plain))
         start, end = total[actual] * rest >> TABLE_BITS, total[actual + 1] * rest >> TABLE_BITS
-        size = end - start + share_one * (one == actual) + share_two * (two == actual)
+        right_one, right_two = one == actual, two == actual
+        size = end - start + share_one * right_one + share_two * right_two
         start = start + share_one * (one < actual) + share_two * (two < actual)
         _shrink(low[:n], span[:n], start, size)
         for rows in _shift(low[:n], span[:n]):
             code[rows] = code[rows] << _WORD | words[np.minimum(at[rows], last_word)]
             at[rows] += 1
         found[step, :n] = actual
-        model.learn(actual, one, two)
+        model.learn(actual, right_one, right_two)
     ids = table[np.minimum(found.T.reshape(-1)[:n_ids], distinct - 1)]
     for block, check in enumerate(index[:, 0].tolist()):
         if zlib.crc32(ids[block * BLOCK:(block + 1) * BLOCK].tobytes()) != check:

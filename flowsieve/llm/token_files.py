@@ -14,6 +14,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +36,34 @@ SEGMENT_IDS = 4_000_000
 
 SEGMENT_SCHEMA = "range int, part int, doc_ids array<bigint>, n_tokens array<bigint>, ids binary"
 
-# A word of plain letters and the punctuation after it, which the tokenizer always parts.
-PLAIN_WORD = re.compile(r"([a-z]+)([.,;:!?]*)")
+# A word of plain letters and the signs after it: the tokenizer makes one piece of each.
+PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+
+# Pieces that are encoded as one text.
+JOINED = 1000
+
+
+class Numbers(dict):
+    """Numbers from 0 for keys, in the order in which they are first asked for."""
+
+    def __missing__(self, key) -> int:
+        self[key] = number = len(self)
+        return number
+
+
+def _gather(flat: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of ``rows`` one after another, and how many each has; row i lies between ends i and i + 1."""
+    first = ends[rows]
+    sizes = ends[rows + 1] - first
+    past = np.cumsum(sizes)
+    return flat[np.arange(past[-1]) + np.repeat(first - past + sizes, sizes)], sizes
 
 
 class WordIds:
     """Token ids of texts, with the ids of each distinct word kept.
 
-    The tokenizer drops white space and never joins what it parts, so the ids of a text
-    are those of its words in order.
+    For tokenizers that drop white space, never join what it parts, and mark the last
+    token of each piece by a suffix: the ids of a text are those of its words in order.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -51,41 +71,64 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        if not suffix:
+            raise ValueError("the tokenizer does not mark the ends of words")
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.flat, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        # The end of a text counts as a word.
+        self.number = Numbers({None: 0})
+        self.flat, self.ends = np.full(1, END_ID, np.uint32), np.array([0, 1])
+
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, and the number of ids of each."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words: once for all that share their letters."""
-        parts = [PLAIN_WORD.fullmatch(w.lower().decode("utf-8", "replace")) for w in words]
-        texts = [(m[1], m[2]) if m else (w.decode("utf-8", "replace"), "") for w, m in zip(words, parts)]
-        fresh = list(dict.fromkeys(t for pair in texts for t in pair if t))
-        ids = {t: e.ids for t, e in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False))}
-        ids[""] = []
-        new = [ids[a] + ids[b] for a, b in texts]
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
-        ends = np.cumsum(np.fromiter(map(len, new), np.int64, len(new))) + self.ends[-1]
-        self.flat = np.concatenate((self.flat, np.fromiter((i for own in new for i in own), np.uint32)))
-        self.ends = np.concatenate((self.ends, ends))
+        """Encode new words: letters, and the signs after them, once for all words that share them."""
+        # A word has two places: -1 is nothing, -2 and below are the words that are no plain ones.
+        pieces, others = Numbers(), []
+        first, second = [], []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            match = PLAIN_WORD.fullmatch(text.lower())
+            if match:
+                first.append(pieces[match[1]])
+                second.append(pieces[match[2]] if match[2] else -1)
+            else:
+                others.append(text)
+                first.append(-1 - len(others))
+                second.append(-1)
+        # The tokenizer does not part a piece, so many are encoded as one text.
+        texts = list(pieces)
+        ids, _ = self._encoded([" ".join(texts[i:i + JOINED]) for i in range(0, len(texts), JOINED)])
+        other_ids, other_sizes = self._encoded(others)
+        # Ids lie in this order: pieces, other words, nothing.
+        piece_sizes = np.diff(np.flatnonzero(self.is_last[ids]), prepend=-1)
+        ends = np.cumsum(np.concatenate(([0], piece_sizes, other_sizes, [0])))
+        place = np.array([first, second]).T.reshape(-1)
+        place = np.where(place < -1, len(texts) - 2 - place, np.where(place < 0, len(ends) - 2, place))
+        new, sizes = _gather(np.concatenate((ids, other_ids)), ends, place)
+        self.flat = np.concatenate((self.flat, new))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes.reshape(-1, 2).sum(axis=1))))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each with the end id, and the number of ids of each."""
-        words = [(text or "").encode("utf-8", "surrogatepass").split() + [None] for text in texts]
-        fresh = list({w for own in words for w in own if w not in self.number} - {None})
-        if len(self.number) + len(fresh) > REMEMBERED:
+        if len(self.number) > REMEMBERED:
             self._forget()
-            fresh = list({w for own in words for w in own} - {None})
-        if fresh:
-            self._learn(fresh)
+        words = [[*(text or "").encode("utf-8", "surrogatepass").split(), None] for text in texts]
         lengths = np.array([len(own) for own in words])
-        number = np.fromiter((self.number.get(w, -1) for own in words for w in own), np.int64, lengths.sum())
-        size = np.where(number < 0, 1, self.ends[number + 1] - self.ends[number])
-        past = np.cumsum(size)
-        place = np.arange(past[-1]) - np.repeat(past - size, size) + np.repeat(self.ends[number], size)
-        ids = np.concatenate((self.flat, [np.uint32(END_ID)]))[np.where(np.repeat(number < 0, size), -1, place)]
-        return ids, np.add.reduceat(size, np.cumsum(lengths) - lengths)
+        known = len(self.number)
+        number = np.fromiter(map(self.number.__getitem__, chain.from_iterable(words)), np.int64, lengths.sum())
+        if len(self.number) > known:
+            self._learn(list(islice(self.number, known, None)))
+        ids, sizes = _gather(self.flat, self.ends, number)
+        return ids, np.add.reduceat(sizes, np.cumsum(lengths) - lengths)
 
 
 @functools.lru_cache(maxsize=1)
