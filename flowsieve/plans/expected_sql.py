@@ -477,3 +477,29 @@ SELECT make_timestamp(CAST(floor(col29 / 3600) * 3600 AS BIGINT) * 1000000) AS h
        CAST(count(*) AS BIGINT) AS n_flows, CAST(count_if(label = 1) AS BIGINT) AS n_attack,
        CAST(count(DISTINCT col1) AS BIGINT) AS distinct_sources
 FROM ({DISTINCT_FLOWS}) GROUP BY 1"""
+
+SOURCE_SCAN_ACTIVITY_SQL = f"""
+WITH f AS (SELECT *, lower(trim(col4)) AS t FROM ({DISTINCT_FLOWS})),
+p AS (SELECT *, CASE WHEN regexp_full_match(t, '[0-9]+|0x[0-9a-f]+') THEN TRY_CAST(t AS BIGINT) END AS port FROM f)
+SELECT col1, make_timestamp(CAST(floor(col29 / 3600) * 3600 AS BIGINT) * 1000000) AS hour_start,
+       count(*) AS n_flows, count_if(label = 1) / nullif(CAST(count_if(label IN (0, 1)) AS DOUBLE), 0) AS attack_share,
+       count(DISTINCT CASE WHEN port BETWEEN 0 AND 65535 THEN port END) AS n_ports
+FROM p GROUP BY ALL"""
+
+RECENT_CONNECTION_COUNTS_SQL = f"""
+WITH f AS (SELECT *, row_number() OVER (ORDER BY col30, flow_id) AS place FROM ({DISTINCT_FLOWS}))
+SELECT flow_id, """ + ", ".join(
+    f"CAST(count(*) OVER (PARTITION BY {keys} ORDER BY place RANGE BETWEEN 99 PRECEDING AND CURRENT ROW) AS INTEGER) "
+    f"AS {name}" for name, keys in {
+        "col41": "col14, col1", "col42": "col14, col3", "col43": "col3", "col44": "col1", "col45": "col1, col4",
+        "col46": "col3, col2", "col47": "col1, col3"}.items()) + " FROM f"
+
+CAPTURE_DRIFT_SQL = f"WITH {_TRAIN}," + f"""
+placed AS (SELECT *, 13 * (row_number() OVER (PARTITION BY capture_file ORDER BY line_no) - 1)
+                     < 8 * count(*) OVER (PARTITION BY capture_file) AS head FROM fd),
+cells AS (UNPIVOT placed ON COLUMNS(* EXCLUDE (capture_file, line_no, head)) INTO NAME column_name VALUE value)
+SELECT c.capture_file, c.column_name, any_value(v.verdict) = 'kept' AS kept,
+       count_if(head) AS n_head, count_if(NOT head) AS n_tail,
+       avg(value) FILTER (head) AS head_mean, avg(value) FILTER (NOT head) AS tail_mean,
+       var_pop(value) FILTER (head) AS head_var, var_pop(value) FILTER (NOT head) AS tail_var
+FROM cells c JOIN verdict v USING (column_name) GROUP BY ALL"""

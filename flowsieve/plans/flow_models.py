@@ -10,6 +10,7 @@ fitting again.
 
 from __future__ import annotations
 
+import re
 import threading
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.hashing import split_bucket, train_cutoff
 from flowsieve.functions.metrics import METRIC_NAMES, metric_report
 from flowsieve.operators.classifiers import MODEL_NAMES, PROBABILISTIC, make_classifier
-from flowsieve.operators.encoding import NUMERIC_BLOCK, ONEHOT_BLOCK, fit_encoder, index_name
+from flowsieve.operators.encoding import NUMERIC_BLOCK, ONEHOT_BLOCK, fit_encoder, index_name, slot_names
 from flowsieve.operators.flows import model_flows
 from flowsieve.operators.scaling import SparseMinMaxScaler, SparseMinMaxScalerModel
 from flowsieve.plans.common import is_complete, read_for_fitting, versioned_dir
@@ -286,6 +287,7 @@ def project_predictions(spark: SparkSession, root: str) -> DataFrame:
             F.lit(name).alias("model"), FLOW_KEY, LABEL, "prediction",
             class1("rawPrediction").alias("raw_score"), prob.alias("probability"),
         ))
+    runs.release()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -294,7 +296,9 @@ def project_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_and_score(spark: SparkSession, root: str) -> DataFrame:
     """Logistic regression fitted with its scaler on the 60% side, scoring every test flow."""
-    scored = model_runs(spark, root).scored("logistic_regression", 60)
+    runs = model_runs(spark, root)
+    scored = runs.scored("logistic_regression", 60)
+    runs.release()
     return scored.select(FLOW_KEY, LABEL, "prediction", class1("probability").alias("probability"))
 
 
@@ -305,6 +309,7 @@ def compare_models_by_proto(spark: SparkSession, root: str) -> DataFrame:
     for name in MODEL_NAMES:
         part = runs.scored(name, 60).select(F.lit(name).alias("model"), "col5", "prediction", LABEL)
         scored = part if scored is None else scored.unionByName(part)
+    runs.release()
     p, y = F.col("prediction"), F.col(LABEL)
     return scored.groupBy("model", "col5").agg(
         F.count_if((p == 1) & (y == 1)).alias("tp"),
@@ -342,14 +347,41 @@ def compare_models_train_only_vocab(spark: SparkSession, root: str, parallel: in
 
 def forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Normalised impurity importances of the 60/40 random forest, per nonzero vector slot."""
-    from flowsieve.operators.encoding import slot_names
-
     encoded = full_vocab_encoding(spark, root)
     runs = ModelRuns(spark, encoded.table, versioned_dir(spark, "model_runs", root, "all"))
     forest = runs.model("random_forest", 60).stages[-1]
+    runs.release()
     importances = forest.featureImportances
     names = slot_names(encoded.encoder)
     rows = [(int(i), names[int(i)], float(v)) for i, v in zip(importances.indices, importances.values) if v > 0] \
         if hasattr(importances, "indices") else \
         [(i, names[i], float(v)) for i, v in enumerate(importances.toArray()) if v > 0]
     return spark.createDataFrame(rows, "slot int, feature string, importance double").orderBy("slot")
+
+
+def tree_shape(model: PipelineModel) -> tuple[int, int, int, list[int]]:
+    """Trees, nodes and depth of a run's tree classifier, and the vector slots that it splits on."""
+    *before, classifier = model.stages
+    trees = getattr(classifier, "trees", None) or [classifier]
+    slots = {int(slot) for tree in trees for slot in re.findall(r"If \(feature (\d+) ", tree.toDebugString)}
+    for stage in before:
+        if isinstance(stage, VectorSlicer):
+            sliced = stage.getIndices()
+            slots = {sliced[slot] for slot in slots}
+    return len(trees), sum(t.numNodes for t in trees), max(t.depth for t in trees), sorted(slots)
+
+
+def tree_model_depth_report(spark: SparkSession, root: str, parallel: int = 4) -> DataFrame:
+    """Size, depth and split features of the compared tree classifiers, per split."""
+    encoder = full_vocab_encoding(spark, root).encoder
+    runs = model_runs(spark, root)
+    wanted = [(name, pct) for pct in TRAIN_PCTS for name in MODEL_NAMES if name in _TREE_MODELS]
+    try:
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            shapes = list(pool.map(lambda run: tree_shape(runs.model(*run)), wanted))
+    finally:
+        runs.release()
+    names = slot_names(encoder)
+    rows = [(*run, *shape, [names[slot] for slot in shape[-1]]) for run, shape in zip(wanted, shapes)]
+    return spark.createDataFrame(rows, "model string, train_pct int, n_trees int, n_nodes bigint, depth int, "
+                                       "slots array<int>, features array<string>")

@@ -8,16 +8,19 @@ the classifiers and for the metric operators themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.metrics import confusion_aggs, metric_rows, with_rates
 from flowsieve.operators import auc as auc_ops
 from flowsieve.operators.flows import distinct_flows, model_flows, ttl_rule_scored
+from flowsieve.operators.joins import join_small
 from flowsieve.operators.profiles import approx_quantiles, feature_profile
 from flowsieve.operators.ranking import anova_f, mutual_information, top_k
+from flowsieve.plans.common import is_complete, versioned_dir
 from flowsieve.schema import FLOW_KEY, FLOW_NUMERIC, LABEL
 from flowsieve.sources.tables import read_table
+from flowsieve.workspace import work_root
 
 QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 
@@ -171,8 +174,6 @@ def select_k_best(spark: SparkSession, root: str) -> DataFrame:
 
 def mutual_info_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Numeric features ranked by mutual information with the label over 16 equal-width bins."""
-    from pyspark.sql import Window
-
     mi = mutual_information(model_flows(flows(spark, root)), FLOW_NUMERIC, LABEL, bins=16)
     # Equal joint counts give equal information up to summation order; rounding
     # lets such ties fall to column order.
@@ -185,11 +186,95 @@ def dedup_flows(spark: SparkSession, root: str) -> DataFrame:
     return distinct_flows(flows(spark, root))
 
 
+def write_sides(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Write the flows as two tables that both keep ``flow_id``: the features, and the labels.
+
+    Returns their paths; tables that an earlier run wrote for the same input are kept.
+    """
+    out = versioned_dir(spark, "separate_label", root)
+    distinct = distinct_flows(flows(spark, root))
+    sides = {f"{out}/features": distinct.drop(LABEL), f"{out}/labels": distinct.select(FLOW_KEY, LABEL)}
+    for path, side in sides.items():
+        if not is_complete(spark, path):
+            side.write.mode("overwrite").parquet(path)
+    features, labels = sides
+    return features, labels
+
+
 def separate_label(spark: SparkSession, root: str) -> DataFrame:
-    """The label side (flow_id, label) of the flow table; see :func:`feature_side`."""
-    return distinct_flows(flows(spark, root)).select(FLOW_KEY, LABEL)
+    """The label side (flow_id, label) of the flow table; the feature side is written beside it."""
+    return spark.read.parquet(write_sides(spark, root)[1])
 
 
-def feature_side(spark: SparkSession, root: str) -> DataFrame:
-    """The feature side of the flow table: flow_id and col1-col47."""
-    return distinct_flows(flows(spark, root)).drop(LABEL)
+def port_number(text: Column) -> Column:
+    """The port from 0 to 65535 that a decimal or ``0x`` hexadecimal text names, else NULL."""
+    text = F.lower(F.trim(text))
+    digits = F.regexp_replace(text, "^(0x)?0*(?=.)", "")
+    number = F.when(text.rlike("^0*[0-9]{1,5}$"), digits.cast("int")) \
+        .when(text.rlike("^0x0*[0-9a-f]{1,4}$"), F.conv(digits, 16, 10).cast("int"))
+    return F.when(number <= 65535, number)
+
+
+def source_scan_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Flows, attack share and distinct destination ports per source host and hour, to find scanners.
+
+    Flows are counted by port first, so a host that sends a large part of all flows
+    leaves at most one row per port to the second step.
+    """
+    hour = F.timestamp_seconds(F.floor(F.col("col29") / 3600) * 3600)
+    sent = flows(spark, root).select(FLOW_KEY, "col1", "col4", "col29", LABEL).distinct()
+    by_port = sent.groupBy("col1", hour.alias("hour_start"), port_number(F.col("col4")).alias("port")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1).alias("attacks"),
+        F.count_if(F.col(LABEL).isin(0, 1)).alias("labelled"))
+    return by_port.groupBy("col1", "hour_start").agg(
+        F.sum("n").alias("n_flows"), F.try_divide(F.sum("attacks"), F.sum("labelled")).alias("attack_share"),
+        F.count("port").alias("n_ports"))
+
+
+# Connection counters: the columns in which a flow must agree with one of the last flows.
+CONNECTION_KEYS = {
+    "col41": ["col14", "col1"], "col42": ["col14", "col3"], "col43": ["col3"], "col44": ["col1"],
+    "col45": ["col1", "col4"], "col46": ["col3", "col2"], "col47": ["col1", "col3"],
+}
+RECENT_FLOWS = 100
+
+# Consecutive flows that are counted together in one task.
+FLOWS_PER_BLOCK = 10_000
+
+
+def in_order(df: DataFrame, *keys: str) -> DataFrame:
+    """Add ``place``: the position from 0 of each row in ascending order of ``keys``.
+
+    Rows are sorted over all tasks, and only the number of rows of each task meets in one.
+    The sorted rows are checkpointed, since a second sort could cut them elsewhere.
+    """
+    work_root(df.sparkSession)
+    bits = 33  # of an id, for the row within its partition
+    rows = df.orderBy(*keys).withColumn("__id", F.monotonically_increasing_id()).checkpoint()
+    rows = rows.withColumn("__part", F.shiftright("__id", bits))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("__part").agg(F.count(F.lit(1)).alias("__n")).select(
+        "__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    within = F.col("__id").bitwiseAND(F.lit((1 << bits) - 1))
+    return join_small(rows, before, "__part").withColumn("place", F.col("__before") + within) \
+        .drop("__id", "__part", "__before")
+
+
+def recent_connection_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The connection counters of every flow, recomputed: how many of the last 100 flows agree with it.
+
+    Flows are ordered by end time, then id. They are counted in blocks of consecutive
+    flows, each with the 99 flows before it, so that no host's flows meet in one task.
+    """
+    columns = sorted({c for keys in CONNECTION_KEYS.values() for c in keys})
+    placed = in_order(flows(spark, root).select(FLOW_KEY, "col30", *columns).distinct(), "col30", FLOW_KEY)
+    own = F.floor(F.col("place") / FLOWS_PER_BLOCK)
+    last = F.floor((F.col("place") + RECENT_FLOWS - 1) / FLOWS_PER_BLOCK)
+    blocks = placed.withColumn("own", own).withColumn("block", F.explode(F.sequence(own, last))).repartition("block")
+    counts = {
+        name: F.count(F.lit(1)).over(
+            Window.partitionBy("block", *keys).orderBy("place").rangeBetween(1 - RECENT_FLOWS, 0)).cast("int")
+        for name, keys in CONNECTION_KEYS.items()
+    }
+    return blocks.select(FLOW_KEY, "own", "block", *[count.alias(name) for name, count in counts.items()]) \
+        .where("own = block").drop("own", "block")

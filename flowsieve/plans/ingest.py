@@ -3,6 +3,8 @@ record validation with quarantine, keyed merges and table-level counts."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,12 +71,13 @@ def lines_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct flows written as headed CSV (flow_id first) and read back with their types."""
+    """Distinct flows written as headed CSV to a new folder (flow_id first) and read back with their types."""
     out = versioned_dir(spark, "csv_sink", root)
     flows = distinct_flows(read_table(spark, root, "flow_records"))
     ordered = flows.select(FLOW_KEY, *[c for c in flows.columns if c != FLOW_KEY])
-    write_csv_folder(ordered, f"{out}/flows")
-    return read_csv_folder(spark, f"{out}/flows", ordered.schema)
+    path = f"{out}/flows-{uuid.uuid4().hex}"
+    write_csv_folder(ordered, path)
+    return read_csv_folder(spark, path, ordered.schema)
 
 
 def _failures(flows: DataFrame) -> F.Column:

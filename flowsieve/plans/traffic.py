@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.columns import col, quoted, zero_filled
 from flowsieve.functions.metrics import metric_report
-from flowsieve.operators.order_stats import first_k_per_group
+from flowsieve.operators.joins import join_small
+from flowsieve.operators.order_stats import first_k_per_group, kth_smallest
 from flowsieve.operators.profiles import profile
 from flowsieve.operators.pruning import ColumnPruner, ColumnPrunerModel
 from flowsieve.operators.ranking import anova_f, top_k
@@ -256,8 +257,32 @@ def classify_traffic_stats(spark: SparkSession, root: str) -> DataFrame:
     caps = captures_table(spark, root).select("capture_file", F.col("malicious").alias("label"))
     labelled = prepared.join(caps, "capture_file")
     kept = [c for c in prepared.columns if c not in ("side", *STATS_KEYS, "labels")]
-    assembler = VectorAssembler(inputCols=kept, outputCol="features")
+    # The assembler would read a dot in a name as access to a field.
+    labelled = labelled.select("side", "label", *[col(c).alias(f"s{i}") for i, c in enumerate(kept)])
+    assembler = VectorAssembler(inputCols=[f"s{i}" for i in range(len(kept))], outputCol="features")
     train = assembler.transform(labelled.where(F.col("side") == "train"))
     test = assembler.transform(labelled.where(F.col("side") == "test"))
     forest = RandomForestClassifier(numTrees=20, maxDepth=5, seed=7, featureSubsetStrategy="sqrt").fit(train)
     return metric_report(forest.transform(test).select("prediction", "label"))
+
+
+def capture_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and variance of every statistic in the earlier and the later lines of each capture.
+
+    The first 8 of 13 parts of a capture's lines are the head, the rest the tail: the
+    proportion in which training and test rows are taken. ``kept`` tells whether the
+    column filters keep the statistic.
+    """
+    stats = fill(distinct_stats(stats_table(spark, root)))
+    names = statistic_columns(stats.columns)
+    last_of_head = kth_smallest(stats, ["capture_file"], "line_no", k_of_n=lambda n: F.ceil(n * 8 / 13))
+    sided = join_small(stats, last_of_head, "capture_file").withColumn("head", F.col("line_no") <= F.col("threshold"))
+    measures = {"n": lambda d, c: F.count(col(c)), "mean": lambda d, c: F.avg(col(c)), "var": lambda d, c: F.var_pop(col(c))}
+    sides = profile(sided, names, measures, by=["capture_file", "head"])
+    side = lambda value, is_head: F.max(F.when(F.col("head") == is_head, F.col(value)))
+    drift = sides.groupBy("capture_file", "column_name").agg(
+        side("n", True).alias("n_head"), F.coalesce(side("n", False), F.lit(0)).alias("n_tail"),
+        *[side(m, h).alias(f"{s}_{m}") for m in ("mean", "var") for s, h in (("head", True), ("tail", False))])
+    kept = F.col("column_name").isin(fit_pruner(spark, root).kept())
+    return drift.select("capture_file", "column_name", kept.alias("kept"), "n_head", "n_tail",
+                        "head_mean", "tail_mean", "head_var", "tail_var")

@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.functions.columns import col
 from flowsieve.plans.common import is_complete
 from flowsieve.plans.traffic import captures_table, fill, fit_pruner, with_family
 from flowsieve.plans.tuning import fit_scoring_models, score_with, scorable
@@ -108,7 +109,7 @@ def stream_prepare_traffic_stats(spark: SparkSession, root: str, max_files: int
     kept = _kept_columns(spark, root, f"{out}/kept_columns")
     stream = table_stream(spark, root, "traffic_stats", max_files).dropDuplicates(STATS_KEYS)
     prepared = with_family(fill(stream), captures_table(spark, root))
-    projected = prepared.select(*STATS_KEYS, *kept, "labels")
+    projected = prepared.select(*STATS_KEYS, *map(col, kept), "labels")
     run_to_files(projected, f"{out}/prepared", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/prepared")
 

@@ -31,6 +31,9 @@ CASES = [
     (flow_reports.mutual_info_ranking, X.MUTUAL_INFO_RANKING_SQL),
     (flow_reports.dedup_flows, X.DEDUP_FLOWS_SQL),
     (flow_reports.separate_label, X.SEPARATE_LABEL_SQL),
+    (flow_reports.source_scan_activity, X.SOURCE_SCAN_ACTIVITY_SQL),
+    (flow_reports.recent_connection_counts, X.RECENT_CONNECTION_COUNTS_SQL),
+    (traffic.capture_drift, X.CAPTURE_DRIFT_SQL),
     (flow_encoding.index_categories, X.INDEX_CATEGORIES_SQL),
     (flow_encoding.one_hot, X.ONE_HOT_SQL),
     (flow_encoding.preview, X.PREVIEW_SQL),

@@ -85,6 +85,36 @@ def test_forest_importances_sum_to_one(spark):
     assert sum(r.importance for r in rows) == pytest.approx(1.0)
 
 
+def test_tree_shapes(spark):
+    rows = flow_models.tree_model_depth_report(spark, SMALL).collect()
+    assert len({(r.model, r.train_pct) for r in rows}) == len(rows) == 12
+    important = {r.slot: r.feature for r in flow_models.forest_feature_importance(spark, SMALL).collect()}
+    for r in rows:
+        assert r.n_trees == {"decision_tree": 1, "random_forest": 20, "boosted_trees": 10}[r.model]
+        assert r.depth <= (3 if r.model == "decision_tree" else 5)
+        assert (r.n_nodes - r.n_trees) % 2 == 0 and len(r.slots) <= (r.n_nodes - r.n_trees) // 2
+        assert (r.depth == 0) == (not r.slots)
+        if (r.model, r.train_pct) == ("random_forest", 60):
+            assert important == dict(zip(r.slots, r.features))
+
+
+def test_sides_join_back_to_the_flows(spark):
+    labels = flow_reports.separate_label(spark, SMALL)
+    features = spark.read.parquet(flow_reports.write_sides(spark, SMALL)[0])
+    flows = flow_reports.dedup_flows(spark, SMALL)
+    assert _rows(features.join(labels, "flow_id").select(*flows.columns)) == _rows(flows)
+
+
+def test_statistics_with_dotted_names(spark, tmp_path):
+    stats = spark.read.parquet(f"{SMALL}/traffic_stats.parquet")
+    stats.toDF(*[c.replace("_d0p1_", "_0.1_") for c in stats.columns]).write.parquet(f"{tmp_path}/traffic_stats.parquet")
+    spark.read.parquet(f"{SMALL}/captures.parquet").write.parquet(f"{tmp_path}/captures.parquet")
+    plain, dotted = (traffic.classify_traffic_stats(spark, root).collect() for root in (SMALL, str(tmp_path)))
+    assert plain == dotted
+    prepared = streaming.stream_prepare_traffic_stats(spark, str(tmp_path))
+    assert prepared.count() > 0 and any("0.1" in c for c in prepared.columns)
+
+
 def test_cross_validation_picks_one(spark):
     rows = tuning.cross_validate_lr(spark, SMALL).collect()
     assert sorted(r.reg_param for r in rows) == [0.01, 0.1, 0.3, 1.0]

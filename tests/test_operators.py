@@ -204,5 +204,7 @@ def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
     path = str(tmp_path / "out")
     write_csv_folder(df, path)
     back = read_csv_folder(spark, path, df.schema).collect()
+    lines = {line.value for line in spark.read.text(path).collect()}
+    assert lines == {"id,a,b,c,d,v", '1," ","a,b","say ""hi""",,1.5', '2,"","  padded  ",x,y,NaN', '3,,plain,z,"",'}
     norm = lambda r: tuple("NaN" if isinstance(x, float) and math.isnan(x) else x for x in r)
     assert sorted(map(norm, back), key=lambda r: r[0]) == sorted(map(norm, rows), key=lambda r: r[0])
