@@ -98,6 +98,12 @@ def test_tree_shapes(spark):
             assert important == dict(zip(r.slots, r.features))
 
 
+def test_connection_counts_do_not_depend_on_blocks(spark, monkeypatch):
+    whole = _rows(flow_reports.recent_connection_counts(spark, SMALL))
+    monkeypatch.setattr(flow_reports, "FLOWS_PER_BLOCK", 110)
+    assert len(whole) > 220 and _rows(flow_reports.recent_connection_counts(spark, SMALL)) == whole
+
+
 def test_sides_join_back_to_the_flows(spark):
     labels = flow_reports.separate_label(spark, SMALL)
     features = spark.read.parquet(flow_reports.write_sides(spark, SMALL)[0])
