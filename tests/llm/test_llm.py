@@ -96,6 +96,21 @@ def test_token_files_hold_the_librarys_ids(spark):
         start += len(ids)
 
 
+def test_word_ids_are_the_librarys():
+    from tokenizers import Tokenizer
+
+    # Made-up texts with words that the tokenizer parts in unusual ways.
+    texts = ["don't it's ''' <|endoftext|> (foo) a\u0301b \u212aelvin \u0130x Straße. ÷x× 12ab #$%^ \x1c a\x85b", "", None,
+             "É!É¿ ª º µm ß ___ a_b `x` ~ foo?! ?!foo", "foo, foo. FOO"]
+    tokenizer = Tokenizer.from_file(WORDS)
+    expected = [tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+    words = token_files.WordIds(WORDS)
+    for _ in range(2):
+        ids, sizes = words.encode(texts)
+        assert sizes.tolist() == [len(own) for own in expected]
+        assert ids.tolist() == [i for own in expected for i in own]
+
+
 def test_running_total_and_ranges(spark):
     pick = random.Random(3)
     keys = sorted(pick.sample(range(-10**6, 10**6), 500))
