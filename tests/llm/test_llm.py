@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -248,6 +249,22 @@ def test_recurring_lines_are_dropped(spark):
     assert len(cleaned) == 40
 
 
+def lines_left(spark, documents: list[list[str]]) -> set[str]:
+    """Lines that stay in any of the documents."""
+    docs = spark.createDataFrame([(i, "\n".join(lines), None, None, None) for i, lines in enumerate(documents)], SCHEMA)
+    return {line for r in line_templates.drop_recurring_lines(docs).collect() for line in r.text.split("\n")} - {""}
+
+
+def test_recurring_lines_among_others_of_the_same_opening(spark):
+    """Three recurring lines, one with names and places that recur themselves, and more unrelated lines."""
+    words = ["".join(p) for p in itertools.product("bdfg", "aeiou", "klmn", "aeiou")]
+    fixed = ["read all about our new garden tools here", "read all about the winter sale this week"]
+    varied = [f"read all about what {words[i % 2]} did in {words[2 + i // 2 % 2]} last week" for i in range(25)]
+    unrelated = ["read all about " + " ".join(words[i * 6 + j] for j in range(n)) for i in range(60) for n in (5, 6, 7)]
+    documents = [[fixed[i % 2], varied[i]] for i in range(25)] + [[line] for line in unrelated]
+    assert lines_left(spark, documents) == set(unrelated)
+
+
 def test_language_held_out():
     pick = random.Random(2)
     syllables = {"aa": ["tha", "ing", "ou"], "bb": ["sch", "ung", "ei"]}
