@@ -265,6 +265,13 @@ def test_recurring_lines_among_others_of_the_same_opening(spark):
     assert lines_left(spark, documents) == set(unrelated)
 
 
+def test_recurring_lines_of_mostly_variable_fields(spark):
+    """Footers with more numbers than words go, and so do equal rows of numbers; other rows of numbers stay."""
+    numbers = [f"{i} {i * 7} {i + 3} {i * i}" for i in range(12)]
+    documents = [[f"Page {i} of 10 printed 2026-01-{i + 10} 12:{i + 30}", "555 010 020 030", numbers[i]] for i in range(12)]
+    assert lines_left(spark, documents) == set(numbers)
+
+
 def test_language_held_out():
     pick = random.Random(2)
     syllables = {"aa": ["tha", "ing", "ou"], "bb": ["sch", "ung", "ei"]}
