@@ -272,6 +272,12 @@ def test_recurring_lines_of_mostly_variable_fields(spark):
     assert lines_left(spark, documents) == set(numbers)
 
 
+def test_long_passages_recur_from_two_documents_on(spark):
+    pick = random.Random(12)
+    passage, short, own = ("so it is " + sentence(pick, n) for n in (48, 47, 60))
+    assert lines_left(spark, [[passage, short], [own, passage], [short]]) == {short, own}
+
+
 def test_language_held_out():
     pick = random.Random(2)
     syllables = {"aa": ["tha", "ing", "ou"], "bb": ["sch", "ung", "ei"]}
