@@ -278,6 +278,10 @@ def test_long_passages_recur_from_two_documents_on(spark):
     assert lines_left(spark, [[passage, short], [own, passage], [short]]) == {short, own}
 
 
+def test_recurring_lines_of_three_words(spark):
+    assert lines_left(spark, [["All rights reserved.", "The."]] * 10) == {"The."}
+
+
 def test_language_held_out():
     pick = random.Random(2)
     syllables = {"aa": ["tha", "ing", "ou"], "bb": ["sch", "ung", "ei"]}
