@@ -5,6 +5,7 @@ so that any notice of the group lies wholly within one. A window retrieves a not
 one of ``BANDS`` MinHash values is equal; a band is a single value, so a window that
 holds ``CONTAINMENT`` of a notice fails to retrieve it less than once in 100,000 times.
 What is retrieved is verified by the share of the notice's shingles that the window holds.
+SPDX tags are too short for windows and are found by their exact form.
 """
 
 from __future__ import annotations
@@ -26,6 +27,15 @@ BANDS = 64
 
 WORD = re.compile(r"\w+")
 
+# A tag with a licence expression, and the licences in it; what follows WITH is an exception.
+SPDX_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.:+-]*[A-Za-z0-9+])?"
+SPDX_TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*(\(*{SPDX_ID}\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*{SPDX_ID}\)*)*)")
+SPDX_LICENSE = re.compile(rf"(?:WITH[ \t]+{SPDX_ID}|AND|OR)(?![^\s()])|({SPDX_ID})")
+
+GNU_NOTICE = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+              "as published by the Free Software Foundation")
+ECLIPSE_NOTICE = "This program and the accompanying materials are made available under the terms of the Eclipse {} License"
+
 # Notices that authors put into files, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -38,8 +48,22 @@ NOTICES = [
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation"),
+    ("GPL", GNU_NOTICE.format("program", "General Public License")),
+    ("AGPL", GNU_NOTICE.format("program", "Affero General Public License")),
+    *(("LGPL", GNU_NOTICE.format(work, f"{kind} General Public License"))
+      for work in ("program", "library") for kind in ("Lesser", "Library")),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("ISC", "Licensed under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("EPL", ECLIPSE_NOTICE.format("Public")),
+    ("EPL", "Licensed under the Eclipse Public License"),
+    # The Eclipse Distribution License is a BSD licence.
+    ("BSD", ECLIPSE_NOTICE.format("Distribution")),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "CC0 1.0 Universal (CC0 1.0) Public Domain Dedication"),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -96,11 +120,18 @@ class NoticeFinder:
                 if not own:
                     continue
                 held = set(own)
-                for n in {n for band in enumerate(self._minhash(own)) for n in bands.get(band, ())}:
-                    wanted = set(self.shingles[n])
-                    share = len(wanted & held) / len(wanted)
-                    if share >= CONTAINMENT and share > best.get(self.names[n], (0, 0))[0]:
+                found = {n: held.intersection(self.shingles[n])
+                         for n in {n for band in enumerate(self._minhash(own)) for n in bands.get(band, ())}}
+                shares = {n: len(there) / len(set(self.shingles[n])) for n, there in found.items()}
+                for n, share in shares.items():
+                    # The GNU notices differ in a word: what is there of one may be part of another.
+                    part = any(shares[m] > share and found[n] <= found[m] for m in found)
+                    if share >= CONTAINMENT and not part and share > best.get(self.names[n], (0, 0))[0]:
                         best[self.names[n]] = share, start
+        for tag in SPDX_TAG.finditer(text or ""):
+            for name in filter(None, SPDX_LICENSE.findall(tag[1])):
+                if best.get(name, (0, 0))[0] < 1:
+                    best[name] = 1.0, len(WORD.findall(text[:tag.start()]))
         return [(name, share, start) for name, (share, start) in sorted(best.items())]
 
 
@@ -108,7 +139,8 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
     """One row ``doc_id, license, containment, first_word`` for each licence that a document names.
 
     ``notices`` are pairs of a name and a text of five words or more; ``NOTICES`` if left
-    out. ``first_word`` is where the window with the largest share of the notice begins.
+    out. SPDX tags are found besides, and name licences as they are written there.
+    ``first_word`` is where the tag or the window with the largest share of the notice begins.
     Null and empty texts have no rows, repeated rows are each reported, and other columns
     are ignored.
     """

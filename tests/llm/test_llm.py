@@ -212,6 +212,17 @@ def test_license_notices(spark):
         license_scan.NoticeFinder([("X", "too short")])
 
 
+def test_license_notices_that_differ_in_a_word_and_tags():
+    finder = license_scan.NoticeFinder(license_scan.NOTICES)
+    for name, notice in license_scan.NOTICES:
+        assert [found for found, _, _ in finder.find(f"Some words before. {notice} and some after")] == [name]
+    both = " ".join(license_scan.GNU_NOTICE.format("program", f"{kind}General Public License") for kind in ("", "Lesser "))
+    assert [name for name, _, _ in finder.find(both)] == ["GPL", "LGPL"]
+    assert finder.find("a b\n# SPDX-License-Identifier: MIT\nimport os") == [("MIT", 1.0, 2)]
+    tag = "SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR Apache-2.0. Or not."
+    assert [name for name, _, _ in finder.find(tag)] == ["Apache-2.0", "GPL-2.0-only"]
+
+
 def test_edit_distance_against_the_full_table():
     pick = random.Random(1)
     for _ in range(300):
