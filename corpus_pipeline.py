@@ -35,13 +35,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents of all sources in their target shares; some are repeated, some left out."""
-    return mixing.mix_documents(docs)
+    """Documents of all sources in their target shares, shuffled by ``place``; some are repeated, some left out."""
+    return mixing.mix_documents(docs, "place")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token files of the mix; returns each document's place in them."""
-    return token_files.token_output(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Token files of the mix, in its order; returns where each document lies in them."""
+    return token_files.token_output(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "place")
 
 
 STAGES = [

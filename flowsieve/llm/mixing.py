@@ -139,19 +139,22 @@ def mixed_rows(sized: DataFrame) -> DataFrame:
     )
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
+def mix_documents(docs: DataFrame, place: str | None = None) -> DataFrame:
     """The mixed documents with the columns of ``docs``: shard by shard, shuffled within each.
 
     A document that the mix repeats has one row for each time. Other rows of equal
-    ``doc_id`` are taken together.
+    ``doc_id`` are taken together. ``place`` names a column to add, whose ascending
+    numbers keep this order for readers of stored rows.
     """
     work_root(docs.sparkSession)
     sized = docs.select("doc_id", "source", n_words().alias("size")).checkpoint()
     plan = mixed_rows(sized.groupBy("doc_id").agg(F.min("source").alias("source"), F.sum("size").alias("size")))
-    taken = plan.where("taken").select(F.col("doc_id").alias("__id"), F.col("shard").alias("__shard"),
-                                       F.xxhash64("doc_id", "copy", "shard").alias("__order"))
+    # The shard, and below it 40 bits that shuffle the shard's documents.
+    order = F.shiftleft("shard", 40) + F.shiftrightunsigned(F.xxhash64("doc_id", "copy", "shard"), 24)
+    taken = plan.where("taken").select(F.col("doc_id").alias("__id"), F.col("shard").alias("__shard"), order.alias("__place"))
     mixed = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")))
-    return mixed.repartition("__shard").sortWithinPartitions("__shard", "__order").select(*docs.columns)
+    mixed = mixed.repartition("__shard").sortWithinPartitions("__place")
+    return mixed.select(*docs.columns, *([F.col("__place").alias(place)] if place else []))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

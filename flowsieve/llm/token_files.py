@@ -1,6 +1,6 @@
-"""Token ids of whole texts, written as compressed segments in key order and read back.
+"""Token ids of whole texts, written as compressed segments in a given order and read back.
 
-Documents are dealt to tasks by ranges of their key, so each task writes one stretch of
+Documents are dealt to tasks by ranges of the column that orders them, so each task writes one stretch of
 the whole sequence. A segment row names its documents and their token counts and holds
 their ids, end id included, as ``range_coder`` packs them. The segments lie in Parquet
 files: Spark commits these as a whole, on any store, even if executors are lost.
@@ -30,7 +30,7 @@ from flowsieve.workspace import work_root
 # Appended to every document.
 END_ID = 2
 
-# Documents per key range, and ids after which a task starts a new segment.
+# Documents per range, and ids after which a task starts a new segment.
 ROWS_PER_RANGE = 2000
 SEGMENT_IDS = 4_000_000
 
@@ -144,17 +144,19 @@ def _segment(at: int, part: int, keys: list, sizes: list[np.ndarray], ids: list[
         "ids": pa.array([encode_ids(np.concatenate(ids))], pa.binary())})
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
-    """Write the token ids of ``text`` for every row of ``docs`` to ``path`` in ascending ``doc_id``.
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, order: str = "doc_id") -> None:
+    """Write the token ids of ``text`` for every row of ``docs`` to ``path`` in ascending ``order``, an integer column.
 
-    Null and empty texts have the end id alone. Rows without a ``doc_id`` come first, rows
-    of equal ones follow each other by text; other columns are ignored. An empty table
-    gives files without segments. The tokenizer file must be readable on every executor.
+    Null and empty texts have the end id alone. Rows without a value of ``order`` come
+    first, rows of equal ones follow each other by ``doc_id`` and text; other columns are
+    ignored. An empty table gives files without segments. The tokenizer file must be
+    readable on every executor.
     """
-    docs = docs.select("doc_id", "text")
-    ranges = key_ranges(docs, "doc_id", ROWS_PER_RANGE)
-    placed = docs.withColumn("__range", ranges.index(F.col("doc_id")))
-    placed = placed.repartition(max(1, len(ranges.bounds)), "__range").sortWithinPartitions("__range", "doc_id", "text")
+    docs = docs.select("doc_id", "text", F.col(order).alias("__order"))
+    ranges = key_ranges(docs, "__order", ROWS_PER_RANGE)
+    placed = docs.withColumn("__range", ranges.index(F.col("__order")))
+    placed = (placed.repartition(max(1, len(ranges.bounds)), "__range")
+              .sortWithinPartitions("__range", "__order", "doc_id", "text").drop("__order"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(tokenizer_path)
@@ -221,10 +223,10 @@ def _read(spark: SparkSession, path: str, column: str, describe) -> DataFrame:
         "doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", column.split()[0])
 
 
-def token_output(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Write the token files of ``docs`` to a new shared folder and return their index."""
+def token_output(docs: DataFrame, tokenizer_path: str, order: str = "doc_id") -> DataFrame:
+    """Write the token files of ``docs`` in ascending ``order`` to a new shared folder and return their index."""
     path = f"{work_root(docs.sparkSession)}/token-files-{uuid.uuid4().hex}"
-    write_token_files(docs, path, tokenizer_path)
+    write_token_files(docs, path, tokenizer_path, order)
     return token_file_index(docs.sparkSession, path)
 
 

@@ -362,6 +362,14 @@ def test_mix_meets_targets(spark, monkeypatch):
     assert plan.where("taken and shard is null").count() == 0
 
 
+def test_token_files_keep_the_order_of_the_mix(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}", "en", "ab"[i % 2], 6) for i in range(60)], SCHEMA)
+    corpus_pipeline.mix_sources(spark, docs, "").write.parquet(f"{tmp_path}/mix")
+    mix = spark.read.parquet(f"{tmp_path}/mix")
+    written = [r.doc_id for r in corpus_pipeline.write_tokens(spark, mix, "").orderBy("start").collect()]
+    assert written == [r.doc_id for r in mix.orderBy("place").collect()] != sorted(written)
+
+
 def test_odd_rows_in_every_operator(spark, odd_docs):
     items = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
     for docs, n in ((odd_docs, 9), (odd_docs.limit(0), 0)):
