@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsieve.llm import decontamination, mixing, simhash, token_files, toxicity
@@ -24,9 +24,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest ``doc_id`` of every near-duplicate group."""
-    kept = simhash.simhash_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One row of every near-duplicate group: that with the smallest ``doc_id``, or any if none has one."""
+    # Rows that share this key are copies of each other, so they are in one group.
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn("__key", key)
+    kept = simhash.simhash_groups(keyed, "__key").select(F.col("component_id").alias("__key")).distinct()
+    copy = F.row_number().over(Window.partitionBy("__key").orderBy(F.lit(0)))
+    return keyed.join(kept, "__key", "left_semi").withColumn("__copy", copy).where("__copy = 1").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

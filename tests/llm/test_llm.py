@@ -392,6 +392,15 @@ def test_odd_rows_in_every_operator(spark, odd_docs):
         assert token_files.token_output(docs, WORDS).count() == n
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    pick = random.Random(13)
+    one, two, three, four = (sentence(pick, 80) for _ in range(4))
+    rows = [(None, one), (None, two), (None, two), (3, three), (3, three), (3, four), (None, four), (2, three)]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(one, None), (two, None), (three, 2), (four, 3)])
+
+
 def test_pipeline_stages(spark, tmp_path):
     """A toxic word, copies, a benchmark passage: each stage removes its own and keeps the rest."""
     pick = random.Random(11)
