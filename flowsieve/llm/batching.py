@@ -47,21 +47,31 @@ class PartValues:
         return seen.__getitem__
 
 
-def training_texts(docs: DataFrame, labelled: DataFrame, rows: int, text_bytes: int) -> Iterator[tuple[str, object]]:
-    """A sample of at most about ``rows`` texts and ``text_bytes`` bytes with their labels.
+def training_sample(docs: DataFrame, labelled: DataFrame, rows: int, text_bytes: int) -> DataFrame:
+    """A sample ``doc_id, text, label`` of at most about ``rows`` texts and ``text_bytes`` bytes.
 
-    ``labelled`` has ``doc_id`` and ``label``. Rows are drawn by a hash of ``doc_id``, so
-    reruns draw the same. Rows with a null or empty text or a null label are left out.
+    ``labelled`` has ``doc_id`` and ``label``, which takes few values. Rows are drawn by a
+    hash of ``doc_id``, so reruns draw the same. Every label gets at least a tenth of an
+    equal part of the sample, or all its rows, however rare it is. Rows with a null or
+    empty text or a null label are left out.
     """
     usable = docs.select("doc_id", "text").where("text != ''")
     labelled = labelled.select("doc_id", "label").where("label is not null").distinct()
-    size = usable.select("doc_id", F.octet_length("text").alias("n")).join(labelled, "doc_id").agg(
-        F.count("n"), F.sum("n")).first()
-    if not size[0]:
-        return
-    share = min(1.0, rows / size[0], text_bytes / size[1])
-    drawn = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = usable.where(drawn).join(labelled.where(drawn), "doc_id")
-    # Partition by partition, so that the caller need not hold all texts.
-    for row in sample.orderBy("doc_id", "text").toLocalIterator():
+    sizes = usable.select("doc_id", F.octet_length("text").alias("n")).join(labelled, "doc_id").groupBy("label").agg(
+        F.count("n").alias("rows"), F.sum("n").alias("bytes")).collect()
+    share = min([1.0, *(most / total for most, total in (
+        (rows, sum(s.rows for s in sizes)), (text_bytes, sum(s.bytes for s in sizes))) if total)])
+    drawn = F.lit(False)
+    for own in sizes:
+        least = min(rows / own.rows, text_bytes / own.bytes) / (10 * len(sizes))
+        limit = int(min(1.0, max(share, least)) * 2**62)
+        drawn |= (F.col("label") == own.label) & (
+            F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit("sample")), 2) < limit)
+    # The sample has a bounded number of ids, so no text needs to be shuffled to meet its label.
+    return usable.join(F.broadcast(labelled.where(drawn)), "doc_id")
+
+
+def training_texts(docs: DataFrame, labelled: DataFrame, rows: int, text_bytes: int) -> Iterator[tuple[str, object]]:
+    """Texts and labels of :func:`training_sample`, partition by partition, so that the caller need not hold all."""
+    for row in training_sample(docs, labelled, rows, text_bytes).orderBy("doc_id", "text").toLocalIterator():
         yield row["text"], row["label"]

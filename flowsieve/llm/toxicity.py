@@ -2,9 +2,9 @@
 
 A word is the bag of its character n-grams, each with a trained vector, so a misspelt
 or inflected word that was never seen still shares most vectors with the known one. A
-passage of ``PASSAGE`` words is the average of its words' vectors and goes through a
-linear softmax; a text is as toxic as its most toxic passage, however long it is.
-Vectors and softmax are trained together. As both are linear, scoring a text needs one
+passage of ``PASSAGE`` words is the average of its words' vectors. The average of a
+text's most toxic passages goes through a linear softmax, so the rest of a long text does
+not dilute them, and toxic words that lie far apart count together. Vectors and softmax are trained together. As both are linear, scoring a text needs one
 number per n-gram, which is all that is sent to the tasks.
 """
 
@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.llm.batching import PartValues, text_groups, training_texts
+from flowsieve.llm.batching import PartValues, text_groups, training_sample
 from flowsieve.sources.tables import read_table
 
 # Lengths of the n-grams, with marks at the word's ends, and the number of their vectors.
@@ -29,7 +29,10 @@ BUCKETS = 1 << 18
 DIMENSIONS = 8
 
 # Words averaged into one passage; passages start at every half of it.
-PASSAGE = 8
+PASSAGE = 2
+
+# Passages that speak for a text: its most toxic ones.
+STRONGEST = 4
 
 # N-grams that fewer texts of the sample hold have no vector: they could only be learned by heart.
 LEAST_TEXTS = 10
@@ -64,7 +67,8 @@ def word_grams(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     buckets, owners = [], []
     rolling = np.zeros(len(chars), np.uint64)
     for n in range(1, max(GRAMS) + 1):
-        rolling[:len(chars) - n + 1] = (rolling[:len(chars) - n + 1] * np.uint64(0x100000001B3)) ^ chars[n - 1:]
+        last = max(0, len(chars) - n + 1)
+        rolling[:last] = (rolling[:last] * np.uint64(0x100000001B3)) ^ chars[n - 1:]
         if n in GRAMS:
             whole = np.flatnonzero(left >= n)
             mixed = (rolling[whole] + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)
@@ -88,6 +92,13 @@ def _passages(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begin, np.minimum(begin + PASSAGE, np.repeat(starts + lengths, n)), first
 
 
+def _strongest(value: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The passages of highest value of every text, text by text, and how many each text has."""
+    n = np.diff(first, append=len(value))
+    order = np.lexsort((-value, np.repeat(np.arange(len(first)), n)))
+    return order[np.arange(len(value)) - np.repeat(first, n) < STRONGEST], np.minimum(n, STRONGEST)
+
+
 @dataclasses.dataclass(frozen=True)
 class ToxicityModel:
     """What scoring needs: the softmax's answer to each n-gram's vector, and its offset."""
@@ -111,7 +122,9 @@ class ToxicityModel:
                 known = np.fromiter((value(p) for own in parts for p in own), np.float64, lengths.sum())
                 begin, end, first = _passages(lengths[lengths > 0])
                 total = np.concatenate(([0.0], np.cumsum(known)))
-                most[lengths > 0] = np.maximum.reduceat((total[end] - total[begin]) / (end - begin), first)
+                value = (total[end] - total[begin]) / (end - begin)
+                at, n = _strongest(value, first)
+                most[lengths > 0] = np.add.reduceat(value[at], np.cumsum(n) - n) / n
             out += (1 / (1 + np.exp(-np.clip(most * SHARPNESS + self.offset, -50, 50)))).tolist()
         return out
 
@@ -132,7 +145,7 @@ class _Adam:
 def fit_toxicity(sample: Iterable[tuple[str, int]]) -> ToxicityModel:
     """Train n-gram vectors and softmax on texts labelled 1 (toxic) or 0.
 
-    Each text teaches through its most toxic passage as the model sees it at that time.
+    Each text teaches through its most toxic passages as the model sees them at that time.
     Without any text of one of the labels, every text gets the same score.
     """
     number: dict[str, int] = {}
@@ -156,7 +169,6 @@ def fit_toxicity(sample: Iterable[tuple[str, int]]) -> ToxicityModel:
                                          for i, (_, owner) in enumerate(grams)]), 1)
     grams = [(buckets[known[buckets]], owner[known[buckets]]) for buckets, owner in grams]
     begin, end, first = _passages(lengths)
-    passages = np.diff(first, append=len(begin))
 
     random = np.random.default_rng(0)
     vectors = _Adam(random.normal(0, 0.1, (BUCKETS, DIMENSIONS)) * known[:, None])
@@ -168,13 +180,12 @@ def fit_toxicity(sample: Iterable[tuple[str, int]]) -> ToxicityModel:
                                    for i, (buckets, owner) in enumerate(grams)]) / n_grams
         total = np.concatenate(([0.0], np.cumsum(per_word[ids])))
         value = (total[end] - total[begin]) / (end - begin)
-        most = np.maximum.reduceat(value, first)
-        at = np.flatnonzero(value == np.repeat(most, passages))
-        at = at[np.unique(np.searchsorted(first, at, "right"), return_index=True)[1]]
+        at, n = _strongest(value, first)
+        most = np.add.reduceat(value[at], np.cumsum(n) - n) / n
         error = (1 / (1 + np.exp(-np.clip(most * SHARPNESS + offset.weights, -50, 50))) - target) / len(texts)
         span = end[at] - begin[at]
         place = np.repeat(begin[at], span) + np.arange(span.sum()) - np.repeat(np.cumsum(span) - span, span)
-        by_word = np.bincount(ids[place], np.repeat(error * SHARPNESS / span, span), len(number)) / n_grams
+        by_word = np.bincount(ids[place], np.repeat(np.repeat(error * SHARPNESS / n, n) / span, span), len(number)) / n_grams
         by_gram = sum(np.bincount(buckets, by_word[i * SLICE + owner], BUCKETS)
                       for i, (buckets, owner) in enumerate(grams))
         slope = by_gram[:, None] * softmax.weights + DECAY * vectors.weights
@@ -209,9 +220,20 @@ def held_out(key: str, folds: int, fold: int):
 
 
 def labelled_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on the rows of ``labels`` (``doc_id, toxic``) that are not held out."""
+    """Fit on the rows of ``labels`` (``doc_id, toxic``) that are not held out.
+
+    The sample is fitted in one task, and the n-grams' scores alone are sent back.
+    """
     train = labels.where(~held_out("doc_id", 5, 0)).select("doc_id", F.col("toxic").alias("label"))
-    return fit_toxicity(training_texts(docs, train, SAMPLE_ROWS, SAMPLE_BYTES))
+    sample = training_sample(docs, train, SAMPLE_ROWS, SAMPLE_BYTES)
+
+    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = fit_toxicity(row for batch in batches for row in zip(batch["text"], batch["label"]))
+        yield pd.DataFrame({"gram_scores": [model.gram_scores.tobytes()], "offset": [model.offset]})
+
+    found = sample.repartition(1).sortWithinPartitions("doc_id", "text").mapInPandas(
+        fitted, "gram_scores binary, offset double").first()
+    return ToxicityModel(np.frombuffer(found.gram_scores), found.offset) if found else fit_toxicity([])
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
