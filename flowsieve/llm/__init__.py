@@ -13,6 +13,9 @@ Each module holds one operator over a table of documents, and a job function of
 * ``toxicity``          toxicity of a text by subword-bag embeddings
 * ``mixing``            mixing sources to target weights
 * ``token_files``       token ids in compressed, checksummed blocks
+* ``multi_index``       nearest vectors by an inverted multi-index
+* ``infill``            texts rearranged for filling in the middle
+* ``turn_repair``       conversations put in order at the least cost
 
 ``ordering`` and ``components`` are helpers: neighbours and running totals in
 key order, and connected components of a link table.
