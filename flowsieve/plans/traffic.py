@@ -145,8 +145,11 @@ def drop_constant(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_quasi_constant(spark: SparkSession, root: str) -> DataFrame:
-    """Among non-constant statistics, whether the training variance is above 0.01."""
-    r = _report(spark, root).where(F.col("verdict") != "constant")
+    """Among non-constant statistics, whether the training variance is above 0.01; fails if none is."""
+    model = fit_pruner(spark, root)
+    if not model.kept():
+        raise ValueError("no column has variance above the threshold on the training rows")
+    r = model.report_frame(spark).where(F.col("verdict") != "constant")
     return r.select("column_name", "position", "var_pop", (F.col("verdict") != "quasi_constant").alias("kept"))
 
 
