@@ -37,26 +37,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 # Target input bytes per task for iterative MLlib fits over a written table.
 FIT_PARTITION_BYTES = 64 << 20
 
-# Fewest partitions a fit input is read into. Fixed rather than taken from the
-# core count: bootstrap sampling in random forests is drawn per partition, so a
-# fixed count keeps a fit reproducible on any cluster.
+# Fewest partitions a fit input is read into.
 FIT_MIN_PARTITIONS = 8
 
 
-def read_for_fitting(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written table with partitions sized for repeated passes.
+def read_for_fitting(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Read a written table into partitions sized for repeated passes, the same for the same rows.
 
-    Every pass of an iterative fit runs one task per partition, so the table is
-    spread over at least ``FIT_MIN_PARTITIONS`` partitions (fits are CPU-bound)
-    and at least one per 64 MB; many small files are packed into that many.
-    A large table keeps its file-based splits, which are already about that size.
+    Every pass of an iterative fit runs one task per partition. Rows are dealt by a hash of
+    ``key`` and sorted by it, as forests draw their bootstrap samples partition by
+    partition: a fit then depends neither on how the table was written nor on the cluster. The
+    number of partitions is a power of two that follows the table's size, at least
+    ``FIT_MIN_PARTITIONS``.
     """
-    df = spark.read.parquet(path)
-    by_size = -(-folder_bytes(spark, path) // FIT_PARTITION_BYTES)
-    wanted = max(FIT_MIN_PARTITIONS, by_size)
-    current = df.rdd.getNumPartitions()
-    if current < wanted:
-        df = df.repartition(wanted)
-    elif current > wanted:
-        df = df.coalesce(wanted)
-    return df
+    wanted = FIT_MIN_PARTITIONS
+    while wanted * FIT_PARTITION_BYTES < folder_bytes(spark, path):
+        wanted *= 2
+    return spark.read.parquet(path).repartition(wanted, key).sortWithinPartitions(key)

@@ -69,7 +69,7 @@ def encode_flows(spark: SparkSession, records: DataFrame, out_dir: str,
     """
     enc_path, table_path = f"{out_dir}/encoder", f"{out_dir}/table"
     if is_complete(spark, table_path) and is_complete(spark, f"{enc_path}/metadata"):
-        return EncodedFlows(PipelineModel.load(enc_path), read_for_fitting(spark, table_path), table_path)
+        return EncodedFlows(PipelineModel.load(enc_path), read_for_fitting(spark, table_path, FLOW_KEY), table_path)
     flows = model_flows(records).withColumn("bucket", split_bucket(F.col(FLOW_KEY), SPLIT_SEED))
     flows = flows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -81,7 +81,7 @@ def encode_flows(spark: SparkSession, records: DataFrame, out_dir: str,
             .write.mode("overwrite").parquet(table_path)
     finally:
         flows.unpersist()
-    return EncodedFlows(encoder, read_for_fitting(spark, table_path), table_path)
+    return EncodedFlows(encoder, read_for_fitting(spark, table_path, FLOW_KEY), table_path)
 
 
 def full_vocab_encoding(spark: SparkSession, root: str) -> EncodedFlows:
