@@ -144,7 +144,9 @@ def mix_documents(docs: DataFrame, place: str | None = None) -> DataFrame:
 
     A document that the mix repeats has one row for each time. Other rows of equal
     ``doc_id`` are taken together. ``place`` names a column to add, whose ascending
-    numbers keep this order for readers of stored rows.
+    numbers keep this order for readers of stored rows; a column of that name that is there already
+    is replaced. Null and empty texts have no words and may or may not be taken. An empty
+    table stays empty.
     """
     work_root(docs.sparkSession)
     sized = docs.select("doc_id", "source", n_words().alias("size")).checkpoint()
@@ -152,9 +154,10 @@ def mix_documents(docs: DataFrame, place: str | None = None) -> DataFrame:
     # The shard, and below it 40 bits that shuffle the shard's documents.
     order = F.shiftleft("shard", 40) + F.shiftrightunsigned(F.xxhash64("doc_id", "copy", "shard"), 24)
     taken = plan.where("taken").select(F.col("doc_id").alias("__id"), F.col("shard").alias("__shard"), order.alias("__place"))
-    mixed = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")))
+    # Cut off here: the plan of the mix is long, and the texts need only its result.
+    mixed = docs.join(taken.checkpoint(), F.col("doc_id").eqNullSafe(F.col("__id")))
     mixed = mixed.repartition("__shard").sortWithinPartitions("__place")
-    return mixed.select(*docs.columns, *([F.col("__place").alias(place)] if place else []))
+    return mixed.select(*[c for c in docs.columns if c != place], *([F.col("__place").alias(place)] if place else []))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

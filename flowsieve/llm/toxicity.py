@@ -196,11 +196,11 @@ def fit_toxicity(sample: Iterable[tuple[str, int]]) -> ToxicityModel:
     return ToxicityModel(vectors.weights @ softmax.weights, float(offset.weights[0]))
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add ``toxicity``, the probability from 0 to 1 that the whole ``text`` is toxic.
+def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "toxicity") -> DataFrame:
+    """Add the column ``score``, the probability from 0 to 1 that the whole ``text`` is toxic.
 
     Null and empty texts are scored as an empty passage. All rows and other columns stay;
-    a ``toxicity`` column that is there already is replaced.
+    a column of that name that is there already is replaced. An empty table stays empty.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -211,7 +211,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         for batch in batches:
             yield pd.Series(model.score_with(values, batch), dtype="float64")
 
-    return docs.withColumn("toxicity", scored(F.col(text)))
+    return docs.withColumn(score, scored(F.col(text)))
 
 
 def held_out(key: str, folds: int, fold: int):

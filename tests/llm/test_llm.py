@@ -283,10 +283,25 @@ def test_recurring_lines_of_mostly_variable_fields(spark):
     assert lines_left(spark, documents) == set(numbers)
 
 
-def test_long_passages_recur_from_two_documents_on(spark):
+def test_one_document_keeps_each_passage(spark):
+    """A passage of over 50 words stays in the first document that holds it; one that is merely similar stays too."""
     pick = random.Random(12)
     passage, short, own = ("so it is " + sentence(pick, n) for n in (48, 47, 60))
-    assert lines_left(spark, [[passage, short], [own, passage], [short]]) == {short, own}
+    similar = passage.replace(" it ", " that ", 1)
+    texts = {7: [passage, short], 3: [own, passage, own], 9: [short, passage], 5: [similar], None: [passage]}
+    docs = spark.createDataFrame([(i, "\n".join(lines), None, None, None) for i, lines in texts.items()], SCHEMA)
+    left = {r.doc_id: r.text.split("\n") for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert left == {7: [short], 3: [own, passage, own], 9: [short], 5: [similar], None: [""]}
+
+
+def test_recurring_lines_by_brute_force(spark):
+    """Lines without variable fields among unrelated ones: dropped exactly if ten documents or more hold them."""
+    pick = random.Random(15)
+    fixed = [f"{a} {b} and so on until the {a} ends" for a in "abcd" for b in ("first", "second")]
+    documents = [[pick.choice(fixed[:n]), sentence(pick, 70)] for n in (2, 4, 8) for _ in range(25)]
+    documents += [documents[3][1:] + [fixed[0]]]
+    count = {line: sum(line in own for own in documents) for own in documents for line in own}
+    assert lines_left(spark, documents) == {line for line, n in count.items() if n < 10 or len(line.split()) > 50}
 
 
 def test_recurring_lines_of_three_words(spark):
@@ -367,7 +382,7 @@ def test_token_files_keep_the_order_of_the_mix(spark, tmp_path):
     corpus_pipeline.mix_sources(spark, docs, "").write.parquet(f"{tmp_path}/mix")
     mix = spark.read.parquet(f"{tmp_path}/mix")
     written = [r.doc_id for r in corpus_pipeline.write_tokens(spark, mix, "").orderBy("start").collect()]
-    assert written == [r.doc_id for r in mix.orderBy("place").collect()] != sorted(written)
+    assert written == [r.doc_id for r in mix.orderBy(corpus_pipeline.PLACE).collect()] != sorted(written)
 
 
 def test_odd_rows_in_every_operator(spark, odd_docs):
@@ -425,6 +440,21 @@ def test_pipeline_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
 
 
+def test_odd_rows_in_every_stage(spark, odd_docs, tmp_path):
+    """Null, repeated and empty rows, an empty table, and columns named like the stages' own pass all stages."""
+    docs = odd_docs.withColumn("place", F.lit("mine"))
+    spark.createDataFrame([(1, 0), (None, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, None), (2, "")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for number, (rows, n) in enumerate(((docs, 5), (docs.limit(0), 0))):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            rows = stage(spark, rows, str(tmp_path))
+            rows.write.parquet(f"{tmp_path}/{number}-{name}")
+            rows = spark.read.parquet(f"{tmp_path}/{number}-{name}")
+            assert set(docs.columns) <= set(rows.columns) and (name == "mixing" or rows.where("place = 'mine'").count() >= n)
+        written = corpus_pipeline.write_tokens(spark, rows, "")
+        assert written.count() == rows.count() and (n == 0) == (rows.count() == 0)
+
+
 def test_equal_texts_have_equal_fingerprints(spark, tmp_path):
     docs = spark.createDataFrame([(1, "a b c d e f", None, None, 1), (2, "a b c d e f", None, None, 1),
                                   (3, None, None, None, 1)], SCHEMA)
