@@ -16,11 +16,17 @@ from flowsieve.llm import decontamination, mixing, simhash, token_files, toxicit
 from flowsieve.sources.tables import read_table
 from flowsieve.workspace import work_root
 
+# Where a document stands in the mix.
+PLACE = "__place_in_mix"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the toxicity model, fitted on the labelled ones, does not call toxic."""
+    """Documents that the toxicity model, fitted on the labelled ones, does not call toxic.
+
+    Null and empty texts and, where no labelled text is toxic, all documents stay. Repeated rows are judged alike.
+    """
     model = toxicity.labelled_toxicity_model(docs, read_table(spark, root, "labels"))
-    return toxicity.with_toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return toxicity.with_toxicity(docs, model, score="__toxicity").where("__toxicity < 0.5").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -35,18 +41,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that quote no benchmark item."""
+    """Documents that quote no benchmark item; null and empty texts stay, and so do all if there are no items."""
     return decontamination.without_contamination(docs, read_table(spark, root, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents of all sources in their target shares, shuffled by ``place``; some are repeated, some left out."""
-    return mixing.mix_documents(docs, "place")
+    """Documents of all sources in their target shares, shuffled by ``PLACE``; some are repeated, some left out.
+
+    Documents without a source are one source. Documents without words may or may not be taken.
+    """
+    return mixing.mix_documents(docs, PLACE)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token files of the mix, in its order; returns where each document lies in them."""
-    return token_files.token_output(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "place")
+    """Token files of the mix, in its order; returns where each document lies in them.
+
+    Null and empty texts have the end id alone.
+    """
+    return token_files.token_output(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), PLACE)
 
 
 STAGES = [
@@ -59,7 +71,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of ``root``."""
+    """Apply all stages to the ``documents`` table of ``root``; an empty table gives no rows.
+
+    Other columns of the table, whatever their names, are carried along.
+    """
     folder = f"{work_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, root, "documents")
     for number, (_, stage) in enumerate(STAGES):
