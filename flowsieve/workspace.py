@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "flowsieve.work.dir"
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -53,6 +54,16 @@ def job_dir(spark: SparkSession, job: str, *identity: object) -> str:
     return f"{work_root(spark)}/flowsieve/{job}/{digest}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared work folder, and read it back.
+
+    Like a checkpoint, this cuts the lineage, but ``df`` is computed once.
+    """
+    path = f"{work_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
