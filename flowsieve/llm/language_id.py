@@ -9,7 +9,6 @@ all its windows. The network is trained in numpy on labelled texts.
 from __future__ import annotations
 
 import dataclasses
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -36,7 +35,6 @@ STEPS = 400
 STEP = 0.01
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def byte_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +82,7 @@ class LanguageNet:
     def predict(self, texts: Iterable[str | None], tables: list[list[np.ndarray]]) -> Iterator[tuple[str, float]]:
         """Language and its average probability for each text."""
         for group in text_groups(texts):
-            named = [bool(text and self.languages and LETTER.search(text)) for text in group]
+            named = [bool(text and self.languages and any(map(str.isalpha, text))) for text in group]
             if any(named):
                 windows, n = byte_windows([text for text, known in zip(group, named) if known])
                 mean = np.add.reduceat(self.windows(windows, tables), np.cumsum(n) - n) / n[:, None]
