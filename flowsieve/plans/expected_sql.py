@@ -503,3 +503,24 @@ SELECT c.capture_file, c.column_name, any_value(v.verdict) = 'kept' AS kept,
        avg(value) FILTER (head) AS head_mean, avg(value) FILTER (NOT head) AS tail_mean,
        var_pop(value) FILTER (head) AS head_var, var_pop(value) FILTER (NOT head) AS tail_var
 FROM cells c JOIN verdict v USING (column_name) GROUP BY ALL"""
+
+_STATISTIC_GROUPS = {"mi_dir": (["col1"], ""), "hh": (["col1", "col3"], "_0"), "hphp": (["col1", "col2", "col3", "col4"], "_0")}
+_STATISTIC_DECAYS = {"d5": 5, "d3": 3, "d1": 1, "d0p1": 0.1, "d0p01": 0.01}
+
+# Every flow is compared with all flows of its groups that came before it.
+EXTRACT_TRAFFIC_STATS_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (flow_id) * FROM flow_records),
+seen AS (""" + " UNION ALL ".join(
+    f"SELECT a.flow_id, '{name}' AS kind, a.col30 - b.col30 AS age, CAST(coalesce(b.col23, 0) AS DOUBLE) AS x FROM f a JOIN f b ON "
+    + " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in keys)
+    + " AND (b.col30 < a.col30 OR b.col30 = a.col30 AND b.flow_id <= a.flow_id)"
+    for name, (keys, _) in _STATISTIC_GROUPS.items()) + """),
+weighed AS (SELECT flow_id, kind, decay, x, pow(2.0, -decay * age) AS w
+            FROM seen, (SELECT unnest([5.0, 3.0, 1.0, 0.1, 0.01]) AS decay)),
+means AS (SELECT *, sum(w * x) OVER g / sum(w) OVER g AS mean FROM weighed WINDOW g AS (PARTITION BY flow_id, kind, decay)),
+stats AS (SELECT flow_id, kind, decay, sum(w) AS weight, any_value(mean) AS mean, sqrt(sum(w * (x - mean) ** 2) / sum(w)) AS std
+          FROM means GROUP BY ALL)
+SELECT f.flow_id, """ + ", ".join(
+    f"max({stat}) FILTER (kind = '{name}' AND decay = {decay}) AS {name}_{label}_{stat}{ending}"
+    for name, (_, ending) in _STATISTIC_GROUPS.items() for label, decay in _STATISTIC_DECAYS.items()
+    for stat in ("weight", "mean", "std")) + " FROM f LEFT JOIN stats USING (flow_id) GROUP BY f.flow_id"

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from flowsieve.plans import expected_sql as X
-from flowsieve.plans import flow_encoding, flow_reports, ingest, traffic
+from flowsieve.plans import flow_encoding, flow_reports, flow_statistics, ingest, traffic
 from flowsieve.streaming import jobs as streaming
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -33,6 +33,7 @@ CASES = [
     (flow_reports.separate_label, X.SEPARATE_LABEL_SQL),
     (flow_reports.source_scan_activity, X.SOURCE_SCAN_ACTIVITY_SQL),
     (flow_reports.recent_connection_counts, X.RECENT_CONNECTION_COUNTS_SQL),
+    (flow_statistics.extract_traffic_stats, X.EXTRACT_TRAFFIC_STATS_SQL),
     (traffic.capture_drift, X.CAPTURE_DRIFT_SQL),
     (flow_encoding.index_categories, X.INDEX_CATEGORIES_SQL),
     (flow_encoding.one_hot, X.ONE_HOT_SQL),
