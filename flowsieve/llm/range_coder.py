@@ -24,10 +24,10 @@ BLOCK = 2048
 
 # Bits of the mixed probabilities, and of the order-0 frequencies within them.
 MIX_BITS = 24
-TABLE_BITS = 22
+TABLE_BITS = 20
 
 # Contexts remembered per block, as bits of a hash.
-CONTEXT_BITS = (10, 11)
+CONTEXT_BITS = (9, 10)
 
 # Share of the probability, in 1/256, that a context's prediction gets after so many hits.
 TRUST = np.array([[0, 24, 48, 64, 76, 84, 90, 96], [0, 40, 64, 80, 92, 96, 96, 96]], np.int64) << MIX_BITS - 8
@@ -58,9 +58,9 @@ class _Predictions:
         last = self.last[:n]
         keys = last * 0x9E3779B1, (last * 0x85EBCA6B + self.before[:n] * 0xC2B2AE35)
         self.at = [base[:n] + (key >> 12 & (1 << bits) - 1) for base, key, bits in zip(self.base, keys, CONTEXT_BITS)]
-        self.found = [held[at] for held, at in zip(self.held, self.at)]
+        self.found = [held.take(at) for held, at in zip(self.held, self.at)]
         one, two = self.found
-        return one >> 3, two >> 3, TRUST[0][one & 7], TRUST[1][two & 7]
+        return one >> 3, two >> 3, TRUST[0].take(one & 7), TRUST[1].take(two & 7)
 
     def learn(self, actual: np.ndarray, right_one: np.ndarray, right_two: np.ndarray) -> None:
         """Take in the ids that came, and whether each prediction was right."""
@@ -95,18 +95,21 @@ def _shrink(low: np.ndarray, span: np.ndarray, start: np.ndarray, size: np.ndarr
 
 def _shift(low: np.ndarray, span: np.ndarray):
     """Move settled words out of the coders; yields the coders that move one, until none does."""
-    rows = np.arange(len(low))
-    while len(rows):
-        own_low, own_span = low[rows], span[rows]
+    rows, own_low, own_span = None, low, span
+    while True:
         settled = (own_low ^ (own_low + own_span)) < _TOP
-        narrow = ~settled & (own_span < _LEAST)
-        if narrow.any():
-            span[rows[narrow]] = (~own_low[narrow] + np.uint64(1)) & (_LEAST - np.uint64(1))
-        rows = rows[settled | narrow]
-        if len(rows):
-            yield rows
-            low[rows] <<= _WORD
-            span[rows] <<= _WORD
+        moved = np.flatnonzero(settled | (own_span < _LEAST))
+        if not len(moved):
+            return
+        narrow = moved[~settled.take(moved)]
+        if rows is not None:
+            moved, narrow = rows.take(moved), rows.take(narrow)
+        if len(narrow):
+            span[narrow] = (~low[narrow] + np.uint64(1)) & (_LEAST - np.uint64(1))
+        rows = moved
+        yield rows
+        own_low, own_span = low.take(rows) << _WORD, span.take(rows) << _WORD
+        low[rows], span[rows] = own_low, own_span
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
@@ -125,7 +128,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
         actual = place[step, :n]
         one, two, share_one, share_two = model.guess(n)
         rest = (1 << MIX_BITS) - share_one - share_two
-        start, end = total[actual] * rest >> TABLE_BITS, total[actual + 1] * rest >> TABLE_BITS
+        start, end = total.take(actual) * rest >> TABLE_BITS, total.take(actual + 1) * rest >> TABLE_BITS
         right_one, right_two = one == actual, two == actual
         size = end - start + share_one * right_one + share_two * right_two
         start = start + share_one * (one < actual) + share_two * (two < actual)
@@ -177,9 +180,10 @@ def decode_ids(segment: bytes) -> np.ndarray:
         near_share, far_share = np.where(swap, share_two, share_one), np.where(swap, share_one, share_two)
         value, is_near = _without(value, near, near_share, total, rest)
         value, is_far = _without(value, far, far_share, total, rest)
-        plain = holder.take(((value + 1 << TABLE_BITS) - 1) // rest, mode="clip")
+        # The quotient of such numbers is exact enough as a double to be cut to the right integer.
+        plain = holder.take((((value + 1 << TABLE_BITS) - 1) / rest).astype(np.int64), mode="clip")
         actual = np.where(is_near, near, np.where(is_far, far, plain))
-        start, end = total[actual] * rest >> TABLE_BITS, total[actual + 1] * rest >> TABLE_BITS
+        start, end = total.take(actual) * rest >> TABLE_BITS, total.take(actual + 1) * rest >> TABLE_BITS
         right_one, right_two = one == actual, two == actual
         size = end - start + share_one * right_one + share_two * right_two
         start = start + share_one * (one < actual) + share_two * (two < actual)
@@ -198,6 +202,6 @@ def decode_ids(segment: bytes) -> np.ndarray:
 
 def _without(value, guess, share, total, rest):
     """The value as it would be without a prediction's share, and whether it lies in that id's interval."""
-    start, end = total[guess] * rest >> TABLE_BITS, (total[guess + 1] * rest >> TABLE_BITS) + share
+    start, end = total.take(guess) * rest >> TABLE_BITS, (total.take(guess + 1) * rest >> TABLE_BITS) + share
     inside = (value >= start) & (value < end) & (share > 0)
     return np.where((value >= end) & (share > 0), value - share, value), inside

@@ -30,8 +30,8 @@ from flowsieve.workspace import work_root
 # Appended to every document.
 END_ID = 2
 
-# Documents per range, and ids after which a task starts a new segment.
-ROWS_PER_RANGE = 2000
+# Bytes of text in a range of documents, about, and ids after which a task starts a new segment.
+RANGE_BYTES = 8_000_000
 SEGMENT_IDS = 4_000_000
 
 SEGMENT_SCHEMA = "range int, part int, doc_ids array<bigint>, n_tokens array<bigint>, ids binary"
@@ -83,6 +83,8 @@ class WordIds:
         # The end of a text counts as a word.
         self.number = Numbers({None: 0})
         self.flat, self.ends = np.full(1, END_ID, np.uint32), np.array([0, 1])
+        self.pieces = Numbers()
+        self.piece_ids, self.piece_sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and the number of ids of each."""
@@ -92,7 +94,7 @@ class WordIds:
     def _learn(self, words: list[bytes]) -> None:
         """Encode new words: letters, and the signs after them, once for all words that share them."""
         # A word has two places: -1 is nothing, -2 and below are the words that are no plain ones.
-        pieces, others = Numbers(), []
+        pieces, others, known = self.pieces, [], len(self.pieces)
         first, second = [], []
         for word in words:
             text = word.decode("utf-8", "replace")
@@ -105,15 +107,16 @@ class WordIds:
                 first.append(-1 - len(others))
                 second.append(-1)
         # The tokenizer does not part a piece, so many are encoded as one text.
-        texts = list(pieces)
+        texts = list(islice(pieces, known, None))
         ids, _ = self._encoded([" ".join(texts[i:i + JOINED]) for i in range(0, len(texts), JOINED)])
+        self.piece_ids = np.concatenate((self.piece_ids, ids))
+        self.piece_sizes = np.concatenate((self.piece_sizes, np.diff(np.flatnonzero(self.is_last[ids]), prepend=-1)))
         other_ids, other_sizes = self._encoded(others)
         # Ids lie in this order: pieces, other words, nothing.
-        piece_sizes = np.diff(np.flatnonzero(self.is_last[ids]), prepend=-1)
-        ends = np.cumsum(np.concatenate(([0], piece_sizes, other_sizes, [0])))
+        ends = np.cumsum(np.concatenate(([0], self.piece_sizes, other_sizes, [0])))
         place = np.array([first, second]).T.reshape(-1)
-        place = np.where(place < -1, len(texts) - 2 - place, np.where(place < 0, len(ends) - 2, place))
-        new, sizes = _gather(np.concatenate((ids, other_ids)), ends, place)
+        place = np.where(place < -1, len(pieces) - 2 - place, np.where(place < 0, len(ends) - 2, place))
+        new, sizes = _gather(np.concatenate((self.piece_ids, other_ids)), ends, place)
         self.flat = np.concatenate((self.flat, new))
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes.reshape(-1, 2).sum(axis=1))))
 
@@ -153,7 +156,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, order: st
     readable on every executor.
     """
     docs = docs.select("doc_id", "text", F.col(order).alias("__order"))
-    ranges = key_ranges(docs, "__order", ROWS_PER_RANGE)
+    mean = docs.agg(F.avg(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
+    ranges = key_ranges(docs, "__order", max(1, int(RANGE_BYTES / mean)))
     placed = docs.withColumn("__range", ranges.index(F.col("__order")))
     placed = (placed.repartition(max(1, len(ranges.bounds)), "__range")
               .sortWithinPartitions("__range", "__order", "doc_id", "text").drop("__order"))
