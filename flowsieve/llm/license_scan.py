@@ -1,4 +1,4 @@
-"""Licence notices inside texts, found by MinHash bands over text windows.
+"""Licence notices and whole licences inside texts, found by MinHash bands over text windows.
 
 Notices are grouped by length. For each group, overlapping windows run over the text,
 so that any notice of the group lies wholly within one. A window retrieves a notice if
@@ -11,7 +11,9 @@ SPDX tags are too short for windows and are found by their exact form.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from importlib import resources
 
 import numpy as np
 import pandas as pd
@@ -71,6 +73,12 @@ NOTICES = [
 ]
 
 
+def license_texts() -> list[tuple[str, str]]:
+    """Whole licences by SPDX identifier, as their authors publish them."""
+    files = resources.files("flowsieve.llm").joinpath("license_texts").iterdir()
+    return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files if f.name.endswith(".txt"))
+
+
 class NoticeFinder:
     """Windows, MinHash bands and exact check for a small set of notices."""
 
@@ -87,8 +95,11 @@ class NoticeFinder:
         self.offset = random.integers(0, 1 << 63, BANDS, np.uint64)
         # Notices of n shingles belong to the length that is the next power of two.
         self.bands: dict[int, dict[tuple[int, int], list[int]]] = {}
+        self.least: dict[int, float] = {}
         for n, own in enumerate(self.shingles):
-            bands = self.bands.setdefault(1 << (len(own) - 1).bit_length(), {})
+            length = 1 << (len(own) - 1).bit_length()
+            self.least[length] = min(self.least.get(length, np.inf), CONTAINMENT * len(set(own)))
+            bands = self.bands.setdefault(length, {})
             for band in enumerate(self._minhash(own)):
                 bands.setdefault(band, []).append(n)
 
@@ -105,8 +116,7 @@ class NoticeFinder:
         """Names of the notices in a text, the share of each that is there, and its window's first word."""
         words = WORD.findall(text.lower()) if text else []
         vocabulary = self.vocabulary
-        # Only a shingle of a notice can make a window's value equal to the notice's, so
-        # windows without one need no MinHash.
+        # A window with fewer known shingles than any notice must have there needs no MinHash.
         run, hits = 0, []
         for i, word in enumerate(words):
             run = run + 1 if word in vocabulary else 0
@@ -116,15 +126,15 @@ class NoticeFinder:
         for length, bands in self.bands.items() if hits else ():
             for window in sorted({max(0, h // length - back) for h in hits for back in (0, 1)}):
                 start = window * length
-                own = self._shingles(words[start:start + 2 * length + SHINGLE_WORDS - 1])
-                if not own:
+                if bisect_left(hits, start + 2 * length) - bisect_left(hits, start) < self.least[length]:
                     continue
+                own = self._shingles(words[start:start + 2 * length + SHINGLE_WORDS - 1])
                 held = set(own)
                 found = {n: held.intersection(self.shingles[n])
                          for n in {n for band in enumerate(self._minhash(own)) for n in bands.get(band, ())}}
                 shares = {n: len(there) / len(set(self.shingles[n])) for n, there in found.items()}
                 for n, share in shares.items():
-                    # The GNU notices differ in a word: what is there of one may be part of another.
+                    # Versions of a licence share much: what is there of one may be part of another.
                     part = any(shares[m] > share and found[n] <= found[m] for m in found)
                     if share >= CONTAINMENT and not part and share > best.get(self.names[n], (0, 0))[0]:
                         best[self.names[n]] = share, start
@@ -138,13 +148,13 @@ class NoticeFinder:
 def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row ``doc_id, license, containment, first_word`` for each licence that a document names.
 
-    ``notices`` are pairs of a name and a text of five words or more; ``NOTICES`` if left
-    out. SPDX tags are found besides, and name licences as they are written there.
+    ``notices`` are pairs of a name and a text of five words or more; ``NOTICES`` and whole licences if left
+    out, so a licence may be reported under its version and under the general name of a notice in it. SPDX tags are found besides, and name licences as they are written there.
     ``first_word`` is where the tag or the window with the largest share of the notice begins.
     Null and empty texts have no rows, repeated rows are each reported, and other columns
     are ignored.
     """
-    notices = NOTICES if notices is None else notices
+    notices = NOTICES + license_texts() if notices is None else notices
 
     @F.pandas_udf("array<struct<license: string, containment: double, first_word: int>>")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
