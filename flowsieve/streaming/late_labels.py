@@ -22,7 +22,8 @@ def label_flows(flows: DataFrame, labels: DataFrame, out: str) -> DataFrame:
     """Append every flow once to a table in ``out``: with its label, or without one if none comes within ``WAIT``.
 
     ``flows`` is a stream of ``flow_id, col1, col30`` that may repeat rows, ``labels`` one of ``flow_id, label,
-    labelled_at`` with at most one row per flow; times are epoch seconds. A flow is written as
+    labelled_at`` with at most one row per flow; times are epoch seconds above 0, as others
+    count as too late. A flow is written as
     soon as its label is there. Flows and labels are forgotten once no partner can come any more, which is judged by
     the slower stream, so it does not matter how far one runs ahead. A stream that has
     ended says so by a row ``END_OF_STREAM`` with a time later than all waiting; the last flows wait for that.
