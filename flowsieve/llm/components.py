@@ -4,7 +4,8 @@ Every round does a large-star and a small-star step: a node passes the smallest
 it knows of to its larger, then to its smaller neighbours. Links turn into stars
 around the smallest node of each component in a number of rounds that grows with the
 logarithm of the longest chain, and their number never grows. Minima are combined
-before the shuffle, so a node with very many links is no burden for one task.
+before the shuffle, so a node with very many links is no burden for one task. All joins
+are merge joins: broadcasts of every round would pile up in the driver.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from flowsieve.workspace import work_root
 def _star(links: DataFrame) -> DataFrame:
     """One large-star and one small-star step over links ``(a, b)`` with ``a > b``."""
     both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")).hint("merge")
     links = (both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
              .unionAll(lowest.where("m < a").select("a", F.col("m").alias("b"))).distinct())
-    lowest = links.groupBy("a").agg(F.min("b").alias("m"))
+    lowest = links.groupBy("a").agg(F.min("b").alias("m")).hint("merge")
     return (links.join(lowest, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
             .unionAll(lowest.select("a", F.col("m").alias("b"))).distinct())
 

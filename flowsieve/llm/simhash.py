@@ -168,7 +168,9 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     ``fingerprints`` has one column of distinct 64-bit numbers. Keys that more than
     ``BLOCK`` fingerprints share are cut into blocks, and every two blocks are compared
     on their own, so no task holds more than two blocks of a key. Of the pairs within a
-    comparison only a spanning forest is returned.
+    comparison only a spanning forest is returned. Keys are many times as many as
+    fingerprints, so they are made by as many tasks as a shuffle has, and met by a merge
+    join: a broadcast would gather them in the driver.
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("the keys find fingerprints that differ in at most 4 bits")
@@ -181,8 +183,9 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
                 at, key = golay_keys(part.view(np.uint64))
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(part[at])], names=["key", "value"])
 
-    keys = fingerprints.mapInArrow(keyed, "key long, value long")
-    shared = keys.groupBy("key").count().where("count > 1")
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = fingerprints.repartition(tasks).mapInArrow(keyed, "key long, value long")
+    shared = keys.groupBy("key").count().where("count > 1").hint("merge")
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("value"), blocks).cast("int")
     members = keys.join(shared, "key").select(
@@ -201,17 +204,17 @@ def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     columns are ignored. ``component_id`` is the smallest key of the group. Documents
     without a word have fingerprint 0 and are linked like any other. Rows of equal keys
     stay separate rows; a null key is never a group's name unless the group has no
-    other. An empty table gives an empty table.
+    other. An empty table gives an empty table. No table is gathered in the driver.
     """
     work_root(docs.sparkSession)
     hashed = with_simhash(docs.select(key, text), text, words).select(key, "simhash").checkpoint()
     first = hashed.groupBy("simhash").agg(F.min(key).alias("first"))
     groups = connected_components(fingerprint_links(first.select("simhash"), max_bits))
-    named = first.join(groups, first.simhash == groups.node, "left").select(
+    named = first.join(groups.hint("merge"), first.simhash == groups.node, "left").select(
         "simhash", "first", F.coalesce("component", "simhash").alias("component"))
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = named.join(names, "component").select("simhash", "component_id")
-    return hashed.join(named, "simhash").select(key, "simhash", "component_id")
+    named = named.join(names.hint("merge"), "component").select("simhash", "component_id")
+    return hashed.join(named.hint("merge"), "simhash").select(key, "simhash", "component_id")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

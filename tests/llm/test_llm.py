@@ -194,6 +194,15 @@ def test_fingerprint_links_lose_no_connection(spark, monkeypatch):
     assert {int(v): found.get(int(v), int(v)) for v in values} == expected
 
 
+def test_links_and_components_gather_no_table_in_the_driver(spark):
+    """Tables that are small enough for a broadcast still add up to more than a driver holds."""
+    links = spark.createDataFrame([(2, 1), (3, 2)], "a long, b long")
+    for table in (simhash.fingerprint_links(links.select("a")), components._star(links)):
+        table.collect()
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(1000, 1300)] + [(5, 5), (None, 3)]
     found = {r.node: r.component
