@@ -314,7 +314,14 @@ def test_recurring_lines_by_brute_force(spark):
 
 
 def test_recurring_lines_of_three_words(spark):
-    assert lines_left(spark, [["All rights reserved.", "The."]] * 10) == {"The."}
+    assert lines_left(spark, [["All rights reserved.", "The."]] * 10) == set()
+
+
+def test_recurring_lines_of_one_and_two_words(spark):
+    """Menu entries and page numbers go, rarer words stay, and blank lines still part the paragraphs."""
+    docs = [(i, f"Home\n\nPage {i}\n \nword{i}\n{'Rare' if i < 9 else 'Other'}") for i in range(12)]
+    left = line_templates.drop_recurring_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in left} == {i: f"\n \nword{i}\n{'Rare' if i < 9 else 'Other'}" for i in range(12)}
 
 
 def test_language_held_out():
