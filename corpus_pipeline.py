@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     key = F.struct(F.col("doc_id").isNull().alias("missing"), F.coalesce("doc_id", F.lit(0)).alias("id"),
                    F.xxhash64("text").alias("text"))
     keyed = docs.withColumn("__key", key)
-    kept = simhash.simhash_groups(keyed, "__key").select(F.col("component_id").alias("__key")).distinct()
+    kept = simhash.simhash_groups(keyed, "__key").select(F.col("component_id").alias("__key")).distinct().hint("merge")
     copy = F.row_number().over(Window.partitionBy("__key").orderBy(F.lit(0)))
     return keyed.join(kept, "__key", "left_semi").withColumn("__copy", copy).where("__copy = 1").select(*docs.columns)
 

@@ -44,6 +44,9 @@ SAMPLE_BYTES = 20_000_000
 # Words whose n-grams are handled at a time while fitting.
 SLICE = 50_000
 
+# Texts whose passages are sorted at a time.
+SORTED_TEXTS = 256
+
 EPOCHS = 30
 STEP = 0.05
 DECAY = 2e-4
@@ -84,19 +87,29 @@ def _word_scores(parts: list[str], gram_scores: np.ndarray) -> np.ndarray:
 
 
 def _passages(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and past-the-last word of every passage of texts laid end to end, and each text's first passage."""
+    """First and past-the-last word of every passage of texts laid end to end, and each text's first passage.
+
+    There are about as many passages as words, so their positions take four bytes each where that is enough.
+    """
+    lengths = lengths.astype(np.int32 if lengths.sum() < 2**30 else np.int64)
     n = np.maximum(1, -(-(lengths - PASSAGE // 2) // (PASSAGE // 2)))
-    first = np.cumsum(n) - n
-    starts = np.cumsum(lengths) - lengths
-    begin = (np.arange(n.sum()) - np.repeat(first, n)) * (PASSAGE // 2) + np.repeat(starts, n)
+    first = np.cumsum(n, dtype=n.dtype) - n
+    starts = np.cumsum(lengths, dtype=n.dtype) - lengths
+    begin = (np.arange(n.sum(), dtype=n.dtype) - np.repeat(first, n)) * (PASSAGE // 2) + np.repeat(starts, n)
     return begin, np.minimum(begin + PASSAGE, np.repeat(starts + lengths, n)), first
 
 
 def _strongest(value: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The passages of highest value of every text, text by text, and how many each text has."""
     n = np.diff(first, append=len(value))
-    order = np.lexsort((-value, np.repeat(np.arange(len(first)), n)))
-    return order[np.arange(len(value)) - np.repeat(first, n) < STRONGEST], np.minimum(n, STRONGEST)
+    chosen = []
+    for i in range(0, len(first), SORTED_TEXTS):
+        start, own = first[i], n[i:i + SORTED_TEXTS]
+        part = value[start:start + own.sum()]
+        order = np.lexsort((-part, np.repeat(np.arange(len(own)), own)))
+        rank = np.arange(len(part)) - np.repeat(first[i:i + SORTED_TEXTS] - start, own)
+        chosen.append(order[rank < STRONGEST] + start)
+    return np.concatenate(chosen), np.minimum(n, STRONGEST)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -158,16 +171,24 @@ def fit_toxicity(sample: Iterable[tuple[str, int]]) -> ToxicityModel:
     if not len(texts) or target.min() == target.max():
         return ToxicityModel(np.zeros(BUCKETS), 5.0 if len(texts) and target.max() else -5.0)
     lengths = np.array([len(own) for own in texts])
-    ids = np.concatenate(texts)
     parts = list(number)
-    # Word by word in slices, as the n-grams take far more room than the words.
-    grams = [word_grams(parts[at:at + SLICE]) for at in range(0, len(parts), SLICE)]
-    seen_in = np.bincount(np.concatenate([np.unique(own) for own in texts]), minlength=len(parts))
-    known = sum(np.bincount(buckets, seen_in[i * SLICE + owner], BUCKETS)
-                for i, (buckets, owner) in enumerate(grams)) >= LEAST_TEXTS
-    n_grams = np.maximum(np.concatenate([np.bincount(owner, minlength=len(parts[i * SLICE:(i + 1) * SLICE]))
-                                         for i, (_, owner) in enumerate(grams)]), 1)
-    grams = [(buckets[known[buckets]], owner[known[buckets]]) for buckets, owner in grams]
+    seen_in = np.zeros(len(parts))
+    for own in texts:
+        seen_in[np.unique(own)] += 1
+    ids = np.concatenate(texts)
+    del texts, number
+    # Word by word in slices, as the n-grams take far more room than the words. Only known ones are kept.
+    slices = [parts[at:at + SLICE] for at in range(0, len(parts), SLICE)]
+    held, n_grams = np.zeros(BUCKETS), []
+    for i, own in enumerate(slices):
+        buckets, owner = word_grams(own)
+        held += np.bincount(buckets, seen_in[i * SLICE + owner], BUCKETS)
+        n_grams.append(np.bincount(owner, minlength=len(own)))
+    known, n_grams = held >= LEAST_TEXTS, np.maximum(np.concatenate(n_grams), 1)
+    grams = []
+    for own in slices:
+        buckets, owner = word_grams(own)
+        grams.append((buckets[known[buckets]], owner[known[buckets]]))
     begin, end, first = _passages(lengths)
 
     random = np.random.default_rng(0)
@@ -178,14 +199,17 @@ def fit_toxicity(sample: Iterable[tuple[str, int]]) -> ToxicityModel:
         scores = vectors.weights @ softmax.weights
         per_word = np.concatenate([np.bincount(owner, scores[buckets], len(parts[i * SLICE:(i + 1) * SLICE]))
                                    for i, (buckets, owner) in enumerate(grams)]) / n_grams
-        total = np.concatenate(([0.0], np.cumsum(per_word[ids])))
-        value = (total[end] - total[begin]) / (end - begin)
+        total = np.zeros(len(ids) + 1)
+        np.cumsum(per_word[ids], out=total[1:])
+        value = total[end]
+        value -= total[begin]
+        value /= end - begin
         at, n = _strongest(value, first)
         most = np.add.reduceat(value[at], np.cumsum(n) - n) / n
-        error = (1 / (1 + np.exp(-np.clip(most * SHARPNESS + offset.weights, -50, 50))) - target) / len(texts)
+        error = (1 / (1 + np.exp(-np.clip(most * SHARPNESS + offset.weights, -50, 50))) - target) / len(target)
         span = end[at] - begin[at]
         place = np.repeat(begin[at], span) + np.arange(span.sum()) - np.repeat(np.cumsum(span) - span, span)
-        by_word = np.bincount(ids[place], np.repeat(np.repeat(error * SHARPNESS / n, n) / span, span), len(number)) / n_grams
+        by_word = np.bincount(ids[place], np.repeat(np.repeat(error * SHARPNESS / n, n) / span, span), len(parts)) / n_grams
         by_gram = sum(np.bincount(buckets, by_word[i * SLICE + owner], BUCKETS)
                       for i, (buckets, owner) in enumerate(grams))
         slope = by_gram[:, None] * softmax.weights + DECAY * vectors.weights

@@ -203,6 +203,13 @@ def test_links_and_components_gather_no_table_in_the_driver(spark):
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_dropping_near_duplicates_gathers_no_table_in_the_driver(spark):
+    docs = spark.createDataFrame([(1, "one text"), (2, "one text"), (3, "another")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(1000, 1300)] + [(5, 5), (None, 3)]
     found = {r.node: r.component
