@@ -65,7 +65,8 @@ def one_hot(spark: SparkSession, root: str) -> DataFrame:
     slots = [F.when(F.col(index_name(c)) < widths[c], F.col(index_name(c))).cast("int").alias(f"{c}_slot")
              for c in FLOW_CATEGORICAL]
     sizes = [F.lit(widths[c]).cast("int").alias(f"{c}_width") for c in FLOW_CATEGORICAL]
-    return enc.table.select(FLOW_KEY, *slots, *sizes)
+    # As it was written: the order that fits need would take a shuffle.
+    return _stored(spark, enc.path, enc.table.schema).select(FLOW_KEY, *slots, *sizes)
 
 
 def encode_table_train_fit(spark: SparkSession, root: str) -> DataFrame:

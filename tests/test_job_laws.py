@@ -223,3 +223,9 @@ def test_no_python_in_plans(spark, job):
         job(spark, SMALL).explain()
     plan = out.getvalue()
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_one_hot_reads_the_encoded_flows_without_a_shuffle(spark):
+    table = flow_encoding.one_hot(spark, data_dir("sf0.001"))
+    assert table.count() > 0
+    assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
