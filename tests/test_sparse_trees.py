@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from flowsieve.operators.classifiers import make_classifier
 
@@ -42,3 +43,16 @@ def test_empty_slots_take_no_memory(spark, name):
     model = make_classifier(name).fit(rows)
     assert scores(model, rows) == scores(make_classifier(name).fit(rows), rows)
     assert len(model.trees) == {"decision_tree": 1, "random_forest": 20, "boosted_trees": 10}[name]
+
+
+def test_training_rows_are_computed_once(spark):
+    """Scaled vectors of many flows are costly; a fit keeps its rows instead of scaling them for each pass."""
+    rows, computed = made_up_flows(spark, 500, 20), spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(label):
+        computed.add(1)
+        return label
+
+    make_classifier("decision_tree").fit(rows.withColumn("label", counted("label")))
+    assert computed.value == 500
