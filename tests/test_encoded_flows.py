@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from flowsieve.operators.encoding import fit_encoder
-from flowsieve.plans.flow_models import full_vocab_encoding
+from flowsieve.plans.flow_models import full_vocab_encoding, model_runs
 from tests.conftest import data_dir
 
 
@@ -13,6 +13,15 @@ def test_files_do_not_repeat_the_slot_names(spark):
     assert "features" in stored.names and not any(f.metadata for f in stored)
 
 
+def test_test_flows_are_read_without_a_shuffle(spark, capsys):
+    """Only fits need flows in a fixed order; every model scores the test flows anew."""
+    runs = model_runs(spark, data_dir("sf0.001"))
+    runs.split(60)[1].explain()
+    assert "Exchange" not in capsys.readouterr().out
+    runs.encoded.fit_table().explain()
+    assert "Exchange" in capsys.readouterr().out
+
+
 def test_train_only_encoder_has_no_list_of_slots(spark):
     """Picking slots from a list costs every row a look at every slot, of which ports make over a hundred thousand."""
     seen = spark.createDataFrame([(1.0, "a"), (2.0, "a"), (3.0, "a"), (4.0, "b"), (5.0, "b"), (6.0, "c")], "x double, k string")

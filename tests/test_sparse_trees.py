@@ -10,6 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from flowsieve.operators.classifiers import make_classifier
+from flowsieve.operators.sparse_trees import Block, Tree, boosted_margin
 
 
 def made_up_flows(spark, n: int, ports: int):
@@ -56,3 +57,16 @@ def test_training_rows_are_computed_once(spark):
 
     make_classifier("decision_tree").fit(rows.withColumn("label", counted("label")))
     assert computed.value == 500
+
+
+def test_rows_keep_what_boosted_trees_gave_them():
+    """Applying all earlier trees again for each level of the next one costs more than growing it."""
+    rng, valued, trees = np.random.default_rng(2), np.array([3]), []
+    block = grown = Block(np.zeros(50), rng.integers(0, 9, (50, 1)), rng.integers(5, 8, (50, 2)), (0, 0))
+    for i, slots in enumerate([(3, 6), (7, 3)]):
+        tree = Tree.empty(2)
+        tree.slot[1:3], tree.cut[1:3], tree.weight[:], tree.total[:] = slots, 4, 2, rng.random(8)
+        trees.append(tree)
+        grown = grown.boosted(tree, 0.1 if i else 1.0, valued)
+    assert np.unique(grown.margin).size > 3
+    assert np.array_equal(grown.margin, boosted_margin(trees, 0.1, 50, block.right(valued)))
